@@ -83,7 +83,7 @@ def declares_field(fields, file_format, field: str) -> Column:
 def smallest_digit_run(text) -> Column:
     """Smallest maximal run of ASCII digits in ``text`` as a double; NULL when it has none."""
     runs = F.regexp_extract_all(_c(text), F.lit("[0-9]+"), 0)
-    return F.array_min(F.transform(runs, lambda r: F.try_cast(r, "double")))
+    return F.array_min(F.transform(runs, lambda r: r.try_cast("double")))
 
 
 def parse_return_period(text, number) -> Column:

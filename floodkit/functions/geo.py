@@ -92,6 +92,11 @@ def union_all(arr) -> Column:
     return _call("geo_union_all", arr)
 
 
+def union_any(arr) -> Column:
+    """Union of an array column of geometries of any dimension."""
+    return _call("geo_union_any", arr)
+
+
 def clip_box(g, xmin, ymin, xmax, ymax) -> Column:
     return _call("geo_clip_box", g, xmin, ymin, xmax, ymax)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floodkit.functions import geo
-from floodkit.session import checkpoint_dir
+from floodkit.session import checkpoint_dir, materialize
 
 DEFAULT_FAN_IN = 32
 
@@ -23,7 +23,7 @@ def union_by_key(df: DataFrame, keys: list[str], geom: str = "geometry", fan_in:
     therefore costs ``log(n) / log(fan_in)`` shuffles instead of one giant task.
     Returns ``keys, geom``.
     """
-    distinct = df.select(*keys, geom).where(F.col(geom).isNotNull()).dropDuplicates([*keys, geom])
+    distinct = materialize(df.select(*keys, geom).where(F.col(geom).isNotNull()).dropDuplicates([*keys, geom]))
     biggest = distinct.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
     levels = max(1, math.ceil(math.log(max(biggest, 1)) / math.log(fan_in))) if biggest > 1 else 1
     buckets = fan_in ** (levels - 1)
@@ -48,6 +48,7 @@ def union_area_by_key(
 
     base = with_bounds(df.select(*keys, geom).where(F.col(geom).isNotNull()), geom).where(F.col("xmin").isNotNull())
     if cell is None:
+        base = materialize(base)
         cell = choose_cell_size(base, quantile=0.9, factor=4.0)
     c = F.lit(float(cell))
     pieces = (

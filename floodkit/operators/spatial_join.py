@@ -58,23 +58,28 @@ def box_pairs(
     right_id: str,
     cell: float,
     extra=None,
+    carry: list[str] | None = None,
 ) -> DataFrame:
     """All pairs whose closed boxes meet, with equal ``keys``.
 
     ``left`` has ``keys, left_id, xmin..ymax``; ``right`` has ``keys, right_id,
     xmin..ymax``. Rows with a NULL box take no part. ``extra`` is an optional
-    condition over the columns ``l_*`` and ``r_*`` (for example an id order).
+    condition over the columns ``l_*`` and ``r_*`` (for example an id order);
+    ``carry`` names further columns of both sides that it may use.
     Returns ``keys, left_id (as l_id), right_id (as r_id)``.
     """
+    carry = list(carry or [])
     lsel = left.select(
         *[F.col(k).alias(f"l_{k}") for k in keys],
         F.col(left_id).alias("l_id"),
         *[F.col(b).alias(f"l_{b}") for b in BOX],
+        *[F.col(c).alias(f"l_{c}") for c in carry],
     ).where(F.col("l_xmin").isNotNull())
     rsel = right.select(
         *[F.col(k).alias(f"r_{k}") for k in keys],
         F.col(right_id).alias("r_id"),
         *[F.col(b).alias(f"r_{b}") for b in BOX],
+        *[F.col(c).alias(f"r_{c}") for c in carry],
     ).where(F.col("r_xmin").isNotNull())
     c = float(cell)
     lc = lsel.withColumn("cx", F.explode(F.sequence(F.floor(F.col("l_xmin") / c), F.floor(F.col("l_xmax") / c)))).withColumn(
@@ -110,19 +115,21 @@ def intersecting_pairs(
     geom: str = "geometry",
     cell: float | None = None,
     extra=None,
+    carry: list[str] | None = None,
 ) -> DataFrame:
     """Pairs whose geometries share at least one point (touching included).
 
-    Both inputs carry ``keys, id, geometry, xmin..ymax``. Returns ``keys, l_id, r_id``.
+    Both inputs carry ``keys, id, geometry, xmin..ymax``; ``(keys, id)`` must be
+    unique on each side. Returns ``keys, l_id, r_id``.
     """
     if cell is None:
         cell = choose_cell_size(left, right)
-    pairs = box_pairs(left, right, keys=keys, left_id=left_id, right_id=right_id, cell=cell, extra=extra)
-    lg = left.select(F.col(left_id).alias("l_id"), F.col(geom).alias("l_geom"))
-    rg = right.select(F.col(right_id).alias("r_id"), F.col(geom).alias("r_geom"))
+    pairs = box_pairs(left, right, keys=keys, left_id=left_id, right_id=right_id, cell=cell, extra=extra, carry=carry)
+    lg = left.select(*keys, F.col(left_id).alias("l_id"), F.col(geom).alias("l_geom"))
+    rg = right.select(*keys, F.col(right_id).alias("r_id"), F.col(geom).alias("r_geom"))
     return (
-        pairs.join(lg, "l_id")
-        .join(rg, "r_id")
+        pairs.join(lg, [*keys, "l_id"])
+        .join(rg, [*keys, "r_id"])
         .where(geo.intersects("l_geom", "r_geom"))
         .select(*keys, "l_id", "r_id")
     )

@@ -15,7 +15,7 @@ import subprocess
 import tempfile
 import threading
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _SOURCE = os.path.join(os.path.dirname(__file__), "functions", "java", "FloodGeo.java")
@@ -40,6 +40,7 @@ GEO_FUNCTIONS: dict[str, tuple[str, T.DataType]] = {
     "geo_intersection_all": ("IntersectionAll", T.BinaryType()),
     "geo_difference": ("Difference", T.BinaryType()),
     "geo_union_all": ("UnionAll", T.BinaryType()),
+    "geo_union_any": ("UnionAny", T.BinaryType()),
     "geo_clip_box": ("ClipBox", T.BinaryType()),
     "geo_covers_point": ("CoversPoint", T.BooleanType()),
     "geo_from_wkt": ("FromWkt", T.BinaryType()),
@@ -119,6 +120,30 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used for intermediate results that later steps read several times (for
+    example to size a grid and then to join on it), so expensive geometry work
+    is not repeated; the checkpoint lives in the shared checkpoint folder, so it
+    survives the loss of an executor.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def output_dir(spark: SparkSession, name: str) -> str:
+    """Folder where job ``name`` writes its datasets.
+
+    Taken from the ``floodkit.output.dir`` setting; without it, a folder beside the
+    checkpoint folder, which a cluster must place on shared storage anyway.
+    """
+    base = spark.conf.get("floodkit.output.dir", None)
+    if not base:
+        base = checkpoint_dir(spark).rstrip("/") + "/floodkit-output"
+    return f"{base.rstrip('/')}/{name}"
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Attach the geometry functions and make sure a checkpoint folder is known."""
     attach_geo(spark)
