@@ -48,7 +48,7 @@ def write_vector_layers(spark: SparkSession, root: str) -> DataFrame:
         F.col("layer_srid").alias("srid"),
         "loaded_at",
     )
-    path = output_dir(spark, "vector_layers")
+    path = output_dir(spark, "vector_layers", root)
     write_dataset(rows, path, ["layer_id"])
     back = read_dataset(spark, path, rows)
     counts = back.groupBy("layer_id", "srid").agg(F.count(F.lit(1)).alias("n_rows"))
@@ -72,7 +72,7 @@ def write_container_layers(spark: SparkSession, root: str) -> DataFrame:
         "geometry",
         F.col("layer_srid").alias("srid"),
     )
-    path = output_dir(spark, "class_containers")
+    path = output_dir(spark, "class_containers", root)
     write_dataset(rows, path, ["risk", "container", "layer_name"])
     back = read_dataset(spark, path, rows)
     return back.groupBy("risk", "container", "layer_name").agg(F.count(F.lit(1)).alias("n_rows"))
@@ -93,23 +93,26 @@ def _jdbc(spark: SparkSession) -> tuple[str | None, dict]:
     return url, props
 
 
-def store_table(df: DataFrame, table: str, mode: str = "overwrite", url: str | None = None, props: dict | None = None) -> None:
-    """Write ``df`` as table ``table``: over JDBC when a URL is given, else as Parquet."""
+def store_table(df: DataFrame, table: str, source: str, mode: str = "overwrite") -> None:
+    """Write ``df`` as table ``table``: over JDBC when configured, else as Parquet.
+
+    ``source`` is the input folder the rows were made from; Parquet tables of
+    different inputs are kept apart.
+    """
     spark = df.sparkSession
-    if url is None:
-        url, props = _jdbc(spark)
+    url, props = _jdbc(spark)
     if url:
-        df.write.mode(mode).jdbc(url, table, properties=props or {})
+        df.write.mode(mode).jdbc(url, table, properties=props)
     else:
-        path = output_dir(spark, f"tables/{table}")
-        df.write.mode(mode).parquet(path)
+        df.write.mode(mode).parquet(output_dir(spark, f"tables/{table}", source))
 
 
-def read_stored_table(spark: SparkSession, table: str, like: DataFrame) -> DataFrame:
+def read_stored_table(spark: SparkSession, table: str, source: str, like: DataFrame) -> DataFrame:
+    """Read back a table written by :func:`store_table`."""
     url, props = _jdbc(spark)
     if url:
         return spark.read.jdbc(url, table, properties=props).select(*like.columns)
-    return read_dataset(spark, output_dir(spark, f"tables/{table}"), like)
+    return read_dataset(spark, output_dir(spark, f"tables/{table}", source), like)
 
 
 def tile_rows(pixels: DataFrame, files: DataFrame, width: int, height: int) -> DataFrame:
@@ -156,12 +159,12 @@ def load_tiles_to_database(
         rows = rows.withColumn("srid", F.lit(int(srid)))
     rows = rows.repartitionByRange("srid", "xmin", "ymin").sortWithinPartitions("srid", "xmin", "ymin")
     rows = rows.select("file_id", "tx", "ty", "srid", "n_valid", "xmin", "ymin", "xmax", "ymax", "cells")
-    store_table(rows, table)
+    store_table(rows, table, root)
     constraints = check_tile_constraints(spark, root).join(
         f.select("collection").distinct(), "collection", "left_semi"
     )
-    store_table(constraints, f"{table}_constraints")
-    loaded = read_stored_table(spark, table, rows)
+    store_table(constraints, f"{table}_constraints", root)
+    loaded = read_stored_table(spark, table, root, rows)
     return loaded.select("file_id", "tx", "ty", "srid", "n_valid", "xmin", "ymin", "xmax", "ymax")
 
 
@@ -200,7 +203,7 @@ def load_tiles_chunked(
     f = read_table(spark, root, "raster_files")
     p = valid_pixels(read_table(spark, root, "depth_blocks"), f, band=1)
     tiles = chunk_tiles(p, f, chunk, tile).select("file_id", "chunk_id", "tx", "ty", "n_valid")
-    path = output_dir(spark, f"tables/{table}")
+    path = output_dir(spark, f"tables/{table}", root)
     schema = "tx bigint, ty bigint, n_valid int, file_id bigint, chunk_id bigint"
     pending = tiles
     if _exists(spark, path):
@@ -265,7 +268,7 @@ def publish_to_targets(spark: SparkSession, root: str, file_id: int | None = Non
                 rows.write.mode("overwrite").jdbc(url, f"{t['schema_name']}.{t['table_name']}", properties={"user": t["db_user"] or "", "password": secret})
                 n_tiles = rows.count()
             else:
-                path = output_dir(spark, f"published/{name}")
+                path = output_dir(spark, f"published/{name}", root)
                 rows.write.mode("overwrite").parquet(path)
                 n_tiles = spark.read.parquet(path).count()
         except Exception:

@@ -71,7 +71,7 @@ def hierarchy_rows(spark: SparkSession, root: str) -> DataFrame:
 def national_hazard_hierarchy(spark: SparkSession, root: str) -> DataFrame:
     """The national map by class; written as one folder per class, the whole folder being the stack."""
     prepare(spark)
-    return write_and_read(hierarchy_rows(spark, root), output_dir(spark, "national_hazard_hierarchy"), ["risk"])
+    return write_and_read(hierarchy_rows(spark, root), output_dir(spark, "national_hazard_hierarchy", root), ["risk"])
 
 
 def class_area_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -112,7 +112,7 @@ def district_map_rows(spark: SparkSession, root: str, rp_by_class: dict[str, int
 def district_hazard_map(spark: SparkSession, root: str) -> DataFrame:
     """The flagship district map, written as one folder per district."""
     prepare(spark)
-    return write_and_read(district_map_rows(spark, root), output_dir(spark, "district_hazard_map"), ["adb"])
+    return write_and_read(district_map_rows(spark, root), output_dir(spark, "district_hazard_map", root), ["adb"])
 
 
 def hazard_area_by_district(spark: SparkSession, root: str) -> DataFrame:
@@ -145,7 +145,7 @@ def hazard_hierarchy_fixed_rp(spark: SparkSession, root: str) -> DataFrame:
     rows = stack([(h.drop(*BOX), TARGET_SRID), (m, TARGET_SRID), (low, TARGET_SRID)]).select(
         "fid", "adb", "rp", "risk", geo.area("geometry").alias("area"), "geometry"
     )
-    out = write_and_read(rows, output_dir(spark, "hazard_hierarchy_fixed_rp"), ["risk"])
+    out = write_and_read(rows, output_dir(spark, "hazard_hierarchy_fixed_rp", root), ["risk"])
     return out.select("fid", "adb", "rp", "area", "geometry")
 
 
@@ -162,7 +162,7 @@ def dissolve_then_overlay(spark: SparkSession, root: str, min_area: float = SLIV
     rows = stack([(h.drop(*BOX), TARGET_SRID), (m, TARGET_SRID), (low, TARGET_SRID)])
     rows = rows.withColumn("area", geo.area("geometry")).where(F.col("area") > F.lit(float(min_area)))
     rows = rows.select("fid", "adb", "risk", "rp", "area", "geometry")
-    return write_and_read(rows, output_dir(spark, "dissolve_then_overlay"), ["risk"])
+    return write_and_read(rows, output_dir(spark, "dissolve_then_overlay", root), ["risk"])
 
 
 def dissolve_district(spark: SparkSession, root: str) -> DataFrame:
@@ -171,7 +171,7 @@ def dissolve_district(spark: SparkSession, root: str) -> DataFrame:
     nodes = merged_layer_nodes(spark, root)
     d = dissolve(nodes, ["layer_id", "rp"], attrs=["adb"])
     rows = d.select("fid", "layer_id", "adb", "rp", "n_members", "area", "geometry")
-    return write_and_read(rows, output_dir(spark, "dissolve_district"), ["layer_id"])
+    return write_and_read(rows, output_dir(spark, "dissolve_district", root), ["layer_id"])
 
 
 def merge_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -197,7 +197,7 @@ def merge_rows(spark: SparkSession, root: str) -> DataFrame:
 def merge_districts(spark: SparkSession, root: str) -> DataFrame:
     """The merged district layer, written once."""
     prepare(spark)
-    return write_and_read(merge_rows(spark, root), output_dir(spark, "merge_districts"))
+    return write_and_read(merge_rows(spark, root), output_dir(spark, "merge_districts", root))
 
 
 def national_hazard_map(spark: SparkSession, root: str) -> DataFrame:
@@ -209,7 +209,7 @@ def national_hazard_map(spark: SparkSession, root: str) -> DataFrame:
     district = merge_rows(spark, root).select("fid", "adb", "rp", F.lit("district").alias("source"), "geometry")
     rows = stack([(national, TARGET_SRID), (district, TARGET_SRID)])
     rows = rows.select("fid", "adb", "rp", "source", geo.area("geometry").alias("area"), "geometry")
-    return write_and_read(rows, output_dir(spark, "national_hazard_map"), ["adb"])
+    return write_and_read(rows, output_dir(spark, "national_hazard_map", root), ["adb"])
 
 
 # ---------------------------------------------------------------- priority overlays
@@ -232,17 +232,17 @@ def resolve_overlaps_by_priority(spark: SparkSession, root: str) -> DataFrame:
 def build_class_layers(spark: SparkSession, root: str) -> DataFrame:
     """One resolved layer per class, written as one folder per class."""
     prepare(spark)
-    return write_and_read(class_layer_rows(spark, root), output_dir(spark, "build_class_layers"), ["risk"])
+    return write_and_read(class_layer_rows(spark, root), output_dir(spark, "build_class_layers", root), ["risk"])
 
 
 def merge_by_lowest_rp(spark: SparkSession, root: str) -> DataFrame:
     """The class layers merged so every piece of ground keeps the lowest return period overall."""
     prepare(spark)
-    per_class = write_and_read(class_layer_rows(spark, root), output_dir(spark, "merge_by_lowest_rp/classes"), ["risk"])
+    per_class = write_and_read(class_layer_rows(spark, root), output_dir(spark, "merge_by_lowest_rp/classes", root), ["risk"])
     merged = resolve_by_priority(boxed(per_class.drop("area")), keys=[])
     merged = merged.where(geo.is_polygonal("geometry"))
     rows = merged.select("fid", "risk", "rp", geo.area("geometry").alias("area"), "geometry")
-    return write_and_read(rows, output_dir(spark, "merge_by_lowest_rp/merged"))
+    return write_and_read(rows, output_dir(spark, "merge_by_lowest_rp/merged", root))
 
 
 def adjacent_class_overlay(spark: SparkSession, root: str) -> DataFrame:
@@ -257,4 +257,4 @@ def adjacent_class_overlay(spark: SparkSession, root: str) -> DataFrame:
     low = subtract_partners(_risk(z, "L"), _risk(z, "M"), keys=["adb"], cell=cell)
     rows = repaired_rows(stack([(h.drop(*BOX), TARGET_SRID), (m, TARGET_SRID), (low, TARGET_SRID)]))
     rows = rows.select("fid", "adb", "risk", geo.area("geometry").alias("area"), "geometry")
-    return write_and_read(rows, output_dir(spark, "adjacent_class_overlay"), ["risk"])
+    return write_and_read(rows, output_dir(spark, "adjacent_class_overlay", root), ["risk"])

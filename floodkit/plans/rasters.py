@@ -254,7 +254,7 @@ def write_raster_tiles(spark: SparkSession, root: str, size: int = CHUNK, tile:
     tiles = tiles.join(ny, "file_id").withColumn(
         "chunk_id", (F.floor(F.col("tx") * tile / size) * F.col("ny") + F.floor(F.col("ty") * tile / size)).cast("bigint")
     )
-    write_dataset(tiles.drop("ny"), output_dir(spark, "raster_tiles"), ["file_id", "chunk_id"])
+    write_dataset(tiles.drop("ny"), output_dir(spark, "raster_tiles", root), ["file_id", "chunk_id"])
     return manifest.select("file_id", "band", "chunk_id", "n_valid", "max_depth")
 
 
@@ -445,7 +445,7 @@ def update_window(spark: SparkSession, root: str) -> DataFrame:
     maximum over the base and every patch covering the cell.
     """
     prepare(spark)
-    store = output_dir(spark, "patched_mosaic")
+    store = output_dir(spark, "patched_mosaic", root)
     base = mosaic_rows(spark, root).select("ix", "iy", "depth").select("ix", "iy", "depth", *chunk_of())
     write_dataset(base, store, ["chunk_x", "chunk_y"])
     stored = read_dataset(spark, store, base)
@@ -458,7 +458,7 @@ def update_window(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.max("depth").alias("depth"))
         .select("ix", "iy", "depth", "chunk_x", "chunk_y")
     )
-    staged = output_dir(spark, "patched_mosaic_staging")
+    staged = output_dir(spark, "patched_mosaic_staging", root)
     # The replaced chunks are read from the store, so stage them before overwriting it.
     write_dataset(merged, staged, ["chunk_x", "chunk_y"])
     write_dataset(read_dataset(spark, staged, merged), store, ["chunk_x", "chunk_y"], dynamic=True)
@@ -473,7 +473,7 @@ def depth_mosaic(spark: SparkSession, root: str, collection: str = "pgra_l") ->
     nodata -9999 on export, omitting tiles with no valid cell.
     """
     prepare(spark)
-    out = output_dir(spark, "depth_mosaic")
+    out = output_dir(spark, "depth_mosaic", root)
     warped = write_and_read(warped_sources(spark, root, (collection,)), f"{out}/warped", ["file_id"])
     report = check_grid_alignment(spark, root).join(
         _files(spark, root).where(F.col("collection") == PATCHES).select("file_id"), "file_id", "left_semi"
@@ -524,7 +524,7 @@ def resume_warp(spark: SparkSession, root: str, collection: str = "pgra_l", res:
     leaves a partial output under the final name.
     """
     prepare(spark)
-    store = output_dir(spark, f"resume_warp/{collection}")
+    store = output_dir(spark, f"resume_warp/{collection}", root)
     todo = find_missing_outputs(spark, root, collection, res)
     cells = "ix bigint, iy bigint, depth float, file_id bigint"
     written = spark.read.schema(cells).parquet(store).select("file_id").distinct() if _exists(spark, store) else None

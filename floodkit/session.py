@@ -132,15 +132,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def output_dir(spark: SparkSession, name: str) -> str:
-    """Folder where job ``name`` writes its datasets.
+def output_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """Folder where job ``name`` writes its datasets for the inputs in ``source``.
 
     Taken from the ``floodkit.output.dir`` setting; without it, a folder beside the
-    checkpoint folder, which a cluster must place on shared storage anyway.
+    checkpoint folder, which a cluster must place on shared storage anyway. Outputs
+    of different input folders are kept apart, so resumable jobs only ever resume
+    their own work.
     """
     base = spark.conf.get("floodkit.output.dir", None)
     if not base:
         base = checkpoint_dir(spark).rstrip("/") + "/floodkit-output"
+    if source is not None:
+        tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+        base = f"{base.rstrip('/')}/{tag}"
     return f"{base.rstrip('/')}/{name}"
 
 
