@@ -87,6 +87,11 @@ def difference(a, b) -> Column:
     return _call("geo_difference", a, b)
 
 
+def difference_all(g, arr) -> Column:
+    """``g`` minus every geometry of the array column ``arr`` that it meets (polygonal)."""
+    return _call("geo_difference_all", g, arr)
+
+
 def union_all(arr) -> Column:
     """Union of an array column of geometries."""
     return _call("geo_union_all", arr)
@@ -97,6 +102,11 @@ def union_any(arr) -> Column:
     return _call("geo_union_any", arr)
 
 
+def grid_pieces(g, grid) -> Column:
+    """The polygonal pieces of ``g`` in the cells of a square grid of side ``grid``."""
+    return _call("geo_grid_pieces", g, grid)
+
+
 def clip_box(g, xmin, ymin, xmax, ymax) -> Column:
     return _call("geo_clip_box", g, xmin, ymin, xmax, ymax)
 

@@ -126,6 +126,7 @@ def hazard_area_by_district(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _classified_3035(spark: SparkSession, root: str, *cols: str) -> DataFrame:
+    prepare(spark)
     z = L.classified_zones(spark, root, "geometry", *cols)
     return to_target(z.where(F.col("geometry").isNotNull()))
 

@@ -39,9 +39,11 @@ GEO_FUNCTIONS: dict[str, tuple[str, T.DataType]] = {
     "geo_intersection": ("Intersection", T.BinaryType()),
     "geo_intersection_all": ("IntersectionAll", T.BinaryType()),
     "geo_difference": ("Difference", T.BinaryType()),
+    "geo_difference_all": ("DifferenceAll", T.BinaryType()),
     "geo_union_all": ("UnionAll", T.BinaryType()),
     "geo_union_any": ("UnionAny", T.BinaryType()),
     "geo_clip_box": ("ClipBox", T.BinaryType()),
+    "geo_grid_pieces": ("GridPieces", T.ArrayType(T.BinaryType())),
     "geo_covers_point": ("CoversPoint", T.BooleanType()),
     "geo_from_wkt": ("FromWkt", T.BinaryType()),
     "geo_to_wkt": ("ToWkt", T.StringType()),
