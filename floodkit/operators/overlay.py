@@ -128,8 +128,7 @@ def subtract_partners(
         .where(F.col("_n") > hot_partners)
         .select(*keys, F.col("l_id").alias(left_id))
     )
-    hot = materialize(hot)
-    if hot.limit(1).count() == 0:
+    if hot.isEmpty():
         return _subtract_collected(lb, left_id, pairs, rgeo, keys, geom).select(*out_cols)
     cold_rows = lb.join(hot, [*keys, left_id], "left_anti")
     cold_pairs = pairs.join(hot.withColumnRenamed(left_id, "l_id"), [*keys, "l_id"], "left_anti")
@@ -212,17 +211,12 @@ def mask_pieces(masks: DataFrame, *, mask_key: str, geom: str = "geometry", grid
     Returns ``mask_key, gx, gy, geometry`` plus the piece's box.
     """
     g = F.lit(float(grid))
-    mb = with_bounds(masks.select(mask_key, geom), geom).where(F.col("xmin").isNotNull())
-    cells = mb.withColumn("gx", F.explode(F.sequence(F.floor(F.col("xmin") / g), F.floor(F.col("xmax") / g)))).withColumn(
-        "gy", F.explode(F.sequence(F.floor(F.col("ymin") / g), F.floor(F.col("ymax") / g)))
-    )
-    pieces = cells.select(
-        mask_key,
-        "gx",
-        "gy",
-        geo.clip_box(geom, F.col("gx") * g, F.col("gy") * g, (F.col("gx") + 1) * g, (F.col("gy") + 1) * g).alias(geom),
-    ).where(~geo.is_empty(geom))
-    return with_bounds(pieces, geom)
+    pieces = masks.select(mask_key, F.explode(geo.grid_pieces(geom, g)).alias(geom))
+    spread = max(8, masks.sparkSession.sparkContext.defaultParallelism * 4)
+    pieces = with_bounds(pieces.repartition(spread), geom)
+    centre_x = (F.col("xmin") + F.col("xmax")) / 2
+    centre_y = (F.col("ymin") + F.col("ymax")) / 2
+    return pieces.withColumn("gx", F.floor(centre_x / g)).withColumn("gy", F.floor(centre_y / g))
 
 
 def clip_to_masks(

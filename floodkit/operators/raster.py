@@ -74,9 +74,24 @@ def blocks_with_grid(blocks: DataFrame, files: DataFrame, band: int | None = Non
     return unique_blocks(b).join(grids(files), "file_id")
 
 
-def valid_pixels(blocks: DataFrame, files: DataFrame, band: int | None = None) -> DataFrame:
-    """One row per valid pixel: ``file_id, band, px, py, depth``."""
+def valid_pixels(
+    blocks: DataFrame, files: DataFrame, band: int | None = None, window: tuple[int, int, int, int] | None = None
+) -> DataFrame:
+    """One row per valid pixel: ``file_id, band, px, py, depth``.
+
+    With ``window`` = ``(col_off, row_off, width, height)`` only blocks that overlap
+    it are decoded.
+    """
     bg = blocks_with_grid(blocks, files, band)
+    if window is not None:
+        c0, r0, w, h = window
+        bs = F.col("block_size")
+        bg = bg.where(
+            (F.col("bx") * bs <= c0 + w - 1)
+            & ((F.col("bx") + 1) * bs > c0)
+            & (F.col("by") * bs <= r0 + h - 1)
+            & ((F.col("by") + 1) * bs > r0)
+        )
     e = bg.select(
         "file_id", "band", "bx", "by", "block_size", "width", "height", "nodata", F.posexplode("cells").alias("i", "depth")
     )

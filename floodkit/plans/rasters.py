@@ -155,7 +155,7 @@ def bounds_to_window(
 def read_window(spark: SparkSession, root: str, window: tuple[int, int, int, int] = (16, 16, 64, 48), band: int = 1) -> DataFrame:
     """Valid pixels of every file inside a pixel window, with window-relative positions."""
     col_off, row_off, width, height = window
-    p = valid_pixels(_blocks(spark, root), _files(spark, root), band)
+    p = valid_pixels(_blocks(spark, root), _files(spark, root), band, window=window)
     p = p.where(F.col("px").between(col_off, col_off + width - 1) & F.col("py").between(row_off, row_off + height - 1))
     return p.select("file_id", (F.col("px") - col_off).alias("wx"), (F.col("py") - row_off).alias("wy"), "depth")
 
