@@ -1,0 +1 @@
+"""Column functions: JVM geometry functions (``geo``) and attribute expressions (``attributes``)."""

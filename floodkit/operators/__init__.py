@@ -1,0 +1 @@
+"""DataFrame operators: spatial joins, overlays, dissolves, ranking and raster operators."""

@@ -1,0 +1 @@
+"""The jobs: each takes ``(spark, root)`` and returns a DataFrame (see the README)."""

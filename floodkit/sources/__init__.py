@@ -1,0 +1 @@
+"""Readers of the input tables and writers of output datasets."""

@@ -1,0 +1,7 @@
+"""Incremental processing.
+
+Deliveries arrive as whole layers and raster files, so every job is a batch job.
+Reruns are made incremental instead: ingest replaces only the layer partitions it
+touches, the chunked tile load skips loaded chunks, and the resumable warp skips
+finished outputs. No stream sources or stateful operators are needed.
+"""
