@@ -51,20 +51,14 @@ def union_area_by_key(
         base = materialize(base)
         cell = choose_cell_size(base, quantile=0.9, factor=4.0)
     c = F.lit(float(cell))
-    pieces = (
-        base.withColumn("_cx", F.explode(F.sequence(F.floor(F.col("xmin") / c), F.floor(F.col("xmax") / c))))
-        .withColumn("_cy", F.explode(F.sequence(F.floor(F.col("ymin") / c), F.floor(F.col("ymax") / c))))
-        .withColumn(
-            geom,
-            geo.clip_box(
-                geom,
-                F.col("_cx") * c,
-                F.col("_cy") * c,
-                (F.col("_cx") + 1) * c,
-                (F.col("_cy") + 1) * c,
-            ),
-        )
-        .where(~geo.is_empty(geom))
+    # Recursive halving cuts each geometry into its cell pieces in one pass.
+    pieces = base.select(*keys, F.explode(geo.grid_pieces(geom, c)).alias(geom))
+    spread = max(8, df.sparkSession.sparkContext.defaultParallelism * 4)
+    pieces = with_bounds(pieces.repartition(spread), geom).select(
+        *keys,
+        F.floor((F.col("xmin") + F.col("xmax")) / 2 / c).alias("_cx"),
+        F.floor((F.col("ymin") + F.col("ymax")) / 2 / c).alias("_cy"),
+        geom,
     )
     unioned = union_by_key(pieces, [*keys, "_cx", "_cy"], geom, fan_in)
     return unioned.groupBy(*keys).agg(F.sum(geo.area(geom)).alias("area"))
