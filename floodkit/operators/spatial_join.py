@@ -12,7 +12,7 @@ by id afterwards, so a large polygon is not copied to every cell it covers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floodkit.functions import geo
@@ -49,6 +49,48 @@ def choose_cell_size(*boxes: DataFrame, quantile: float = 0.5, factor: float = 2
     return size if size and size > 0 else 1.0
 
 
+MAX_LEVEL = 40
+FINE_LEVELS = 3
+
+
+def _level(prefix: str, cell: float) -> Column:
+    """Grid level of a box: the smallest ``L`` with both sides at most ``cell * 2**L``.
+
+    Boxes up to ``2**FINE_LEVELS`` cells wide stay on the finest level (at most 81
+    cells each), so only long features use the coarser levels.
+    """
+    size = F.greatest(F.col(f"{prefix}xmax") - F.col(f"{prefix}xmin"), F.col(f"{prefix}ymax") - F.col(f"{prefix}ymin"))
+    lvl = F.least(F.greatest(F.lit(0), F.coalesce(F.ceil(F.log2(size / F.lit(float(cell)))), F.lit(0))), F.lit(MAX_LEVEL))
+    return F.when(lvl <= FINE_LEVELS, F.lit(0)).otherwise(lvl).cast("int")
+
+
+def _own_cells(df: DataFrame, prefix: str, cell: float, levels: list[int] | None = None) -> DataFrame:
+    """Each box with the cells it covers at its own level."""
+    s = F.lit(float(cell)) * F.pow(F.lit(2.0), F.col(f"{prefix}lvl"))
+    out = df.withColumn("lvl", F.col(f"{prefix}lvl"))
+    out = out.withColumn("cx", F.explode(F.sequence(F.floor(F.col(f"{prefix}xmin") / s), F.floor(F.col(f"{prefix}xmax") / s))))
+    return out.withColumn("cy", F.explode(F.sequence(F.floor(F.col(f"{prefix}ymin") / s), F.floor(F.col(f"{prefix}ymax") / s))))
+
+
+def _cells(df: DataFrame, prefix: str, cell: float, levels: list[int], occupied: DataFrame | None) -> DataFrame:
+    """Each box's cells at its own level, plus its cells at coarser levels that hold a box of that level.
+
+    A coarser cell no box lives in can pair with nothing, so listing a box there
+    would only add rows to the join.
+    """
+    own = _own_cells(df, prefix, cell)
+    coarser = [x for x in levels if x > 0]
+    if not coarser or occupied is None:
+        return own
+    lv = F.filter(F.array(*[F.lit(int(x)) for x in coarser]), lambda x: x > F.col(f"{prefix}lvl"))
+    up = df.withColumn("lvl", F.explode(lv))
+    s = F.lit(float(cell)) * F.pow(F.lit(2.0), F.col("lvl"))
+    up = up.withColumn("cx", F.explode(F.sequence(F.floor(F.col(f"{prefix}xmin") / s), F.floor(F.col(f"{prefix}xmax") / s))))
+    up = up.withColumn("cy", F.explode(F.sequence(F.floor(F.col(f"{prefix}ymin") / s), F.floor(F.col(f"{prefix}ymax") / s))))
+    up = up.join(occupied, ["lvl", "cx", "cy"], "left_semi")
+    return own.unionByName(up)
+
+
 def box_pairs(
     left: DataFrame,
     right: DataFrame,
@@ -67,6 +109,12 @@ def box_pairs(
     condition over the columns ``l_*`` and ``r_*`` (for example an id order);
     ``carry`` names further columns of both sides that it may use.
     Returns ``keys, left_id (as l_id), right_id (as r_id)``.
+
+    The grid has levels: cell side ``cell * 2**L``. Each long box sits at the level
+    where it covers at most 2 by 2 cells, and every box is also listed in the
+    coarser cells where a long box sits, so a long river costs a few rows per level instead of one row per fine
+    cell. A pair is joined at the level of its larger box only, and kept only in the
+    cell holding the lower-left corner of the boxes' overlap, so it appears once.
     """
     carry = list(carry or [])
     lsel = left.select(
@@ -82,24 +130,35 @@ def box_pairs(
         *[F.col(c).alias(f"r_{c}") for c in carry],
     ).where(F.col("r_xmin").isNotNull())
     c = float(cell)
-    lc = lsel.withColumn("cx", F.explode(F.sequence(F.floor(F.col("l_xmin") / c), F.floor(F.col("l_xmax") / c)))).withColumn(
-        "cy", F.explode(F.sequence(F.floor(F.col("l_ymin") / c), F.floor(F.col("l_ymax") / c)))
-    )
-    rc = rsel.withColumn("cx", F.explode(F.sequence(F.floor(F.col("r_xmin") / c), F.floor(F.col("r_xmax") / c)))).withColumn(
-        "cy", F.explode(F.sequence(F.floor(F.col("r_ymin") / c), F.floor(F.col("r_ymax") / c)))
-    )
-    cond = [lc["cx"] == rc["cx"], lc["cy"] == rc["cy"]] + [lc[f"l_{k}"] == rc[f"r_{k}"] for k in keys]
+    lsel = lsel.withColumn("l_lvl", _level("l_", c))
+    rsel = rsel.withColumn("r_lvl", _level("r_", c))
+    # The levels in use: at most MAX_LEVEL + 1 small integers reach the driver.
+    present = lsel.select(F.col("l_lvl").alias("v")).unionByName(rsel.select(F.col("r_lvl").alias("v")))
+    levels = sorted(r[0] for r in present.distinct().collect()) or [0]
+    occupied = None
+    if any(x > 0 for x in levels):
+        # Coarse cells that hold a long box: a few per long box, whatever the data size.
+        occupied = (
+            _own_cells(lsel.where(F.col("l_lvl") > 0), "l_", c, levels).select("lvl", "cx", "cy")
+            .unionByName(_own_cells(rsel.where(F.col("r_lvl") > 0), "r_", c, levels).select("lvl", "cx", "cy"))
+            .distinct()
+        )
+    lc = _cells(lsel, "l_", c, levels, occupied)
+    rc = _cells(rsel, "r_", c, levels, occupied)
+    cond = [lc["lvl"] == rc["lvl"], lc["cx"] == rc["cx"], lc["cy"] == rc["cy"]] + [lc[f"l_{k}"] == rc[f"r_{k}"] for k in keys]
     joined = lc.join(rc, cond, "inner")
+    at_level = F.greatest(F.col("l_lvl"), F.col("r_lvl")) == lc["lvl"]
     overlap = (
         (F.col("l_xmin") <= F.col("r_xmax"))
         & (F.col("r_xmin") <= F.col("l_xmax"))
         & (F.col("l_ymin") <= F.col("r_ymax"))
         & (F.col("r_ymin") <= F.col("l_ymax"))
     )
-    owner = (F.floor(F.greatest(F.col("l_xmin"), F.col("r_xmin")) / F.lit(c)) == lc["cx"]) & (
-        F.floor(F.greatest(F.col("l_ymin"), F.col("r_ymin")) / F.lit(c)) == lc["cy"]
+    s = F.lit(c) * F.pow(F.lit(2.0), lc["lvl"])
+    owner = (F.floor(F.greatest(F.col("l_xmin"), F.col("r_xmin")) / s) == lc["cx"]) & (
+        F.floor(F.greatest(F.col("l_ymin"), F.col("r_ymin")) / s) == lc["cy"]
     )
-    cond2 = overlap & owner
+    cond2 = at_level & overlap & owner
     if extra is not None:
         cond2 = cond2 & extra
     return joined.where(cond2).select(*[F.col(f"l_{k}").alias(k) for k in keys], "l_id", "r_id")

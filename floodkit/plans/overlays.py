@@ -36,7 +36,7 @@ def boxed(df: DataFrame, geom: str = "geometry") -> DataFrame:
 def layer_rows(spark: SparkSession, root: str, layer_name: str, *cols: str) -> DataFrame:
     """Repaired rows of the layer called ``layer_name``, with its name as ``layer`` and ``srid``."""
     z = L.zones(spark, root, "geometry", *cols).where(F.col("layer_name") == layer_name)
-    return repaired_rows(z.select("fid", F.col("layer_name").alias("layer"), F.col("layer_srid").alias("srid"), *cols, "geometry"))
+    return boxed(repaired_rows(z.select("fid", F.col("layer_name").alias("layer"), F.col("layer_srid").alias("srid"), *cols, "geometry")))
 
 
 def _same_srid(*dfs: DataFrame) -> None:
@@ -51,7 +51,7 @@ def envelope_join(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of zones in the same layer whose closed envelopes meet (``fid_a < fid_b``)."""
     prepare(spark)
     z = read_table(spark, root, "hazard_zones").select("layer_id", "fid", "geometry")
-    b = with_bounds(z.where(F.col("geometry").isNotNull()), "geometry").where(F.col("xmin").isNotNull())
+    b = materialize(with_bounds(z.where(F.col("geometry").isNotNull()), "geometry").where(F.col("xmin").isNotNull()).drop("geometry"))
     pairs = box_pairs(
         b, b, keys=["layer_id"], left_id="fid", right_id="fid", cell=choose_cell_size(b), extra=F.col("l_id") < F.col("r_id")
     )
@@ -66,7 +66,7 @@ def intersects_join(
     a = layer_rows(spark, root, left_layer)
     b = layer_rows(spark, root, right_layer)
     _same_srid(a, b)
-    pairs = intersecting_pairs(with_bounds(a), with_bounds(b), keys=[])
+    pairs = intersecting_pairs(a, b, keys=[])
     return pairs.select(
         F.col("l_id").alias("fid_a"), F.col("r_id").alias("fid_b"), F.lit(left_layer).alias("layer_a"), F.lit(right_layer).alias("layer_b")
     )
@@ -75,9 +75,8 @@ def intersects_join(
 def count_overlapping_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Per layer, ordered pairs of different zones that share a point (each pair counts twice)."""
     prepare(spark)
-    z = repaired_rows(read_table(spark, root, "hazard_zones").select("layer_id", "fid", "geometry"))
-    b = with_bounds(z)
-    pairs = intersecting_pairs(b, b, keys=["layer_id"], extra=F.col("l_id") < F.col("r_id"))
+    z = boxed(repaired_rows(read_table(spark, root, "hazard_zones").select("layer_id", "fid", "geometry")))
+    pairs = intersecting_pairs(z, z, keys=["layer_id"], extra=F.col("l_id") < F.col("r_id"))
     n = pairs.groupBy("layer_id").agg((F.count(F.lit(1)) * 2).alias("n_pairs"))
     return (
         z.select("layer_id")
@@ -178,9 +177,9 @@ def national_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def clip_to_boundary(spark: SparkSession, root: str) -> DataFrame:
     """National zones cut to each district they share a point with."""
-    z = national_rows(spark, root)
-    masks = district_masks(spark, root, NATIONAL_SRID)
-    c = clip_to_masks(z, masks, mask_key="adb")
+    z = boxed(national_rows(spark, root))
+    masks = materialize(district_masks(spark, root, NATIONAL_SRID))
+    c = clip_to_masks(z, masks, mask_key="adb", cell=choose_cell_size(z))
     return c.select(
         "fid", "adb", "layer", geo.geom_type("geometry").alias("geom_type"), geo.area("geometry").alias("area"), "geometry"
     )
