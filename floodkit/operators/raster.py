@@ -159,28 +159,46 @@ def _scatter(pos: pd.Series, val: pd.Series, size: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
-def assemble_tiles(pixels: DataFrame, size: int, height: int | None = None) -> DataFrame:
+def assemble_tiles(pixels: DataFrame, size: int, height: int | None = None, keys: tuple[str, ...] = ("file_id", "band")) -> DataFrame:
     """Tiles of ``size`` by ``height`` pixels (square by default) from valid pixel rows.
 
     A tile holds at most ``size * height`` pixels, so each group is bounded. Missing
-    cells are NULL. Returns ``file_id, band, tx, ty, n_valid, cells``.
+    cells are NULL. Returns ``keys, tx, ty, n_valid, cells``.
     """
     tw = int(size)
     th = int(height or size)
     p = pixels.select(
-        "file_id",
-        "band",
+        *keys,
         F.floor(F.col("px") / tw).alias("tx"),
         F.floor(F.col("py") / th).alias("ty"),
         (F.pmod(F.col("py"), F.lit(th)) * tw + F.pmod(F.col("px"), F.lit(tw))).cast("int").alias("pos"),
         "depth",
     )
-    g = p.groupBy("file_id", "band", "tx", "ty").agg(
+    g = p.groupBy(*keys, "tx", "ty").agg(
         F.collect_list("pos").alias("pos"), F.collect_list("depth").alias("val"), F.count(F.lit(1)).cast("int").alias("n_valid")
     )
     dense = _scatter(F.col("pos"), F.col("val"), F.lit(tw * th))
     cells = F.transform(dense, lambda x: F.when(~F.isnan(x), x))
-    return g.select("file_id", "band", "tx", "ty", "n_valid", cells.alias("cells"))
+    return g.select(*keys, "tx", "ty", "n_valid", cells.alias("cells"))
+
+
+def chunk_pixels(pixels: DataFrame, files: DataFrame, chunk: int) -> DataFrame:
+    """Pixels placed in square loading chunks, x as the outer loop.
+
+    ``chunk_id = floor(px / chunk) * ceil(height / chunk) + floor(py / chunk)``;
+    ``px`` and ``py`` become positions inside the chunk.
+    """
+    ny = files.select("file_id", F.ceil(F.col("height") / chunk).alias("_ny"))
+    cx = F.floor(F.col("px") / chunk)
+    cy = F.floor(F.col("py") / chunk)
+    return pixels.join(ny, "file_id").select(
+        "file_id",
+        "band",
+        (cx * F.col("_ny") + cy).cast("bigint").alias("chunk_id"),
+        (F.col("px") - cx * chunk).alias("px"),
+        (F.col("py") - cy * chunk).alias("py"),
+        "depth",
+    )
 
 
 # ------------------------------------------------------------------ warping

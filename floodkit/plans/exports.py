@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodkit.operators.raster import assemble_tiles, valid_pixels
+from floodkit.operators.raster import assemble_tiles, chunk_pixels, valid_pixels
 from floodkit.plans.rasters import CHUNK, TILE, _exists, check_tile_constraints, tile_footprints_of
 from floodkit.session import output_dir, prepare
 from floodkit.sources import layers as L
@@ -168,26 +168,6 @@ def load_tiles_to_database(
     return loaded.select("file_id", "tx", "ty", "srid", "n_valid", "xmin", "ymin", "xmax", "ymax")
 
 
-def chunk_tiles(pixels: DataFrame, files: DataFrame, chunk: int = CHUNK, tile: int = TILE) -> DataFrame:
-    """Tiles cut inside loading chunks: ``file_id, chunk_id, tx, ty, n_valid, cells``."""
-    ny = files.select("file_id", F.ceil(F.col("height") / chunk).alias("ny"))
-    p = pixels.join(ny, "file_id")
-    cx = F.floor(F.col("px") / chunk)
-    cy = F.floor(F.col("py") / chunk)
-    p = p.select(
-        "file_id",
-        (cx * F.col("ny") + cy).cast("bigint").alias("chunk_id"),
-        (F.col("px") - cx * chunk).alias("lx"),
-        (F.col("py") - cy * chunk).alias("ly"),
-        "depth",
-    )
-    g = p.groupBy("file_id", "chunk_id", F.floor(F.col("lx") / tile).alias("tx"), F.floor(F.col("ly") / tile).alias("ty")).agg(
-        F.count(F.lit(1)).cast("int").alias("n_valid"),
-        F.collect_list(F.struct((F.pmod("ly", F.lit(tile)) * tile + F.pmod("lx", F.lit(tile))).alias("pos"), "depth")).alias("v"),
-    )
-    return g
-
-
 def load_tiles_chunked(
     spark: SparkSession, root: str, table: str = "depth_tiles_chunked", attempts: int = 3, chunk: int = CHUNK, tile: int = TILE
 ) -> DataFrame:
@@ -201,8 +181,10 @@ def load_tiles_chunked(
     """
     prepare(spark)
     f = read_table(spark, root, "raster_files")
-    p = valid_pixels(read_table(spark, root, "depth_blocks"), f, band=1)
-    tiles = chunk_tiles(p, f, chunk, tile).select("file_id", "chunk_id", "tx", "ty", "n_valid")
+    p = chunk_pixels(valid_pixels(read_table(spark, root, "depth_blocks"), f, band=1), f, chunk)
+    tiles = p.groupBy("file_id", "chunk_id", F.floor(F.col("px") / tile).alias("tx"), F.floor(F.col("py") / tile).alias("ty")).agg(
+        F.count(F.lit(1)).cast("int").alias("n_valid")
+    )
     path = output_dir(spark, f"tables/{table}", root)
     schema = "tx bigint, ty bigint, n_valid int, file_id bigint, chunk_id bigint"
     pending = tiles

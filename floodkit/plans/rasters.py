@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from floodkit.functions import geo
 from floodkit.operators.raster import (
     assemble_tiles,
+    chunk_pixels,
     cells_in_windows,
     grids,
     mosaic_last,
@@ -234,27 +235,19 @@ def check_tile_constraints(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_raster_tiles(spark: SparkSession, root: str, size: int = CHUNK, tile: int = TILE) -> DataFrame:
-    """Store valid pixels as tiles grouped into chunks and return one manifest row per chunk.
+    """Store valid pixels as tiles cut inside chunks and return one manifest row per chunk.
 
-    Tiles are written partitioned by file and chunk; chunks without a valid pixel
-    are never written.
+    Tiles are cut within each chunk (edge tiles of a chunk are smaller), written
+    partitioned by file and chunk; chunks without a valid pixel are never written.
     """
     prepare(spark)
     f = _files(spark, root)
-    p = valid_pixels(_blocks(spark, root), f).join(
-        f.select("file_id", F.ceil(F.col("height") / size).alias("ny")), "file_id"
-    )
-    p = p.withColumn("chunk_id", (F.floor(F.col("px") / size) * F.col("ny") + F.floor(F.col("py") / size)).cast("bigint"))
+    p = chunk_pixels(valid_pixels(_blocks(spark, root), f), f, size)
     manifest = p.groupBy("file_id", "band", "chunk_id").agg(
         F.count(F.lit(1)).alias("n_valid"), F.max("depth").alias("max_depth")
     )
-    tiles = assemble_tiles(p, tile)
-    # A tile of ``tile`` pixels lies in one chunk when ``size`` is a multiple of it.
-    ny = f.select("file_id", F.ceil(F.col("height") / size).alias("ny"))
-    tiles = tiles.join(ny, "file_id").withColumn(
-        "chunk_id", (F.floor(F.col("tx") * tile / size) * F.col("ny") + F.floor(F.col("ty") * tile / size)).cast("bigint")
-    )
-    write_dataset(tiles.drop("ny"), output_dir(spark, "raster_tiles", root), ["file_id", "chunk_id"])
+    tiles = assemble_tiles(p, tile, keys=("file_id", "band", "chunk_id"))
+    write_dataset(tiles, output_dir(spark, "raster_tiles", root), ["file_id", "chunk_id"])
     return manifest.select("file_id", "band", "chunk_id", "n_valid", "max_depth")
 
 

@@ -69,3 +69,18 @@ def test_ingest_quarantines_bad_rows_and_keeps_the_rest(spark, data_dir):
     assert out.count() + q.count() == z.count()
     assert q.where(F.col("reason").isNull()).count() == 0
     assert out.where(F.col("geometry").isNull()).count() == 0
+
+
+def test_stored_raster_tiles_read_back_to_the_same_pixels(spark, root):
+    rasters.write_raster_tiles(spark, root).collect()
+    tiles = spark.read.parquet(output_dir(spark, "raster_tiles", root))
+    heights = {r.file_id: r.height for r in read_table(spark, root, "raster_files").collect()}
+    got = {}
+    for t in tiles.collect():
+        ny = -(-heights[t.file_id] // 2000)
+        cx, cy = divmod(t.chunk_id, ny)
+        for i, v in enumerate(t.cells):
+            if v is not None:
+                got[(t.file_id, t.band, cx * 2000 + t.tx * 128 + i % 128, cy * 2000 + t.ty * 128 + i // 128)] = v
+    want = {(r.file_id, r.band, r.px, r.py): r.depth for r in rasters.decode_raster_blocks(spark, root).collect()}
+    assert got == want
