@@ -71,15 +71,23 @@ def _subtract_unions(lrows: DataFrame, lid: str, pairs: DataFrame, rgeo: DataFra
 def _subtract_collected(lrows: DataFrame, lid: str, pairs: DataFrame, rgeo: DataFrame, keys: list[str], geom: str) -> DataFrame:
     """``lrows`` minus their partners, each row's partner list collected whole.
 
-    Only for rows with a bounded number of partners (see ``hot_partners``).
+    Only for rows with a bounded number of partners (see ``hot_partners``). Each
+    partner is cut to the row's box first, so a large partner shared by many rows
+    is not copied whole into every list.
     """
-    lists = (
+    lbox = lrows.select(*keys, F.col(lid).alias("l_id"), *[F.col(b).alias(f"l_{b}") for b in BOX])
+    cut = (
         pairs.select(*keys, "l_id", "r_id")
         .join(rgeo, [*keys, "r_id"])
-        .groupBy(*keys, "l_id")
-        .agg(F.collect_list("_rg").alias("_parts"))
-        .withColumnRenamed("l_id", lid)
+        .join(lbox, [*keys, "l_id"])
+        .select(
+            *keys,
+            "l_id",
+            geo.clip_box("_rg", F.col("l_xmin"), F.col("l_ymin"), F.col("l_xmax"), F.col("l_ymax")).alias("_cut"),
+        )
+        .where(~geo.is_empty("_cut"))
     )
+    lists = cut.groupBy(*keys, "l_id").agg(F.collect_list("_cut").alias("_parts")).withColumnRenamed("l_id", lid)
     joined = lrows.join(lists, [*keys, lid], "left")
     result = F.when(F.col("_parts").isNull(), geo.polygonal(geom)).otherwise(geo.difference_all(geom, "_parts"))
     return joined.withColumn(geom, result).where(~geo.is_empty(geom)).drop("_parts")
