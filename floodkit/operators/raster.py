@@ -141,9 +141,8 @@ def tile_counts(
             & (_pixel_y(i) >= oy)
         )
 
-    keep = [c for c in ("chunk_id",) if c in bg.columns]
-    counted = with_tiles.select("file_id", "band", *keep, "tx", "ty", F.size(F.filter("cells", in_tile)).alias("n"))
-    return counted.groupBy("file_id", "band", *keep, "tx", "ty").agg(F.sum("n").cast("int").alias("n_valid")).where(
+    counted = with_tiles.select("file_id", "band", "tx", "ty", F.size(F.filter("cells", in_tile)).alias("n"))
+    return counted.groupBy("file_id", "band", "tx", "ty").agg(F.sum("n").cast("int").alias("n_valid")).where(
         F.col("n_valid") > 0
     )
 

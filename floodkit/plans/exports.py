@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodkit.operators.raster import assemble_tiles, chunk_pixels, valid_pixels
-from floodkit.plans.rasters import CHUNK, TILE, _exists, check_tile_constraints, tile_footprints_of
+from floodkit.plans.rasters import CHUNK, TILE, check_tile_constraints, tile_footprints_of
 from floodkit.session import output_dir, prepare
 from floodkit.sources import layers as L
-from floodkit.sources.sinks import read_dataset, write_dataset
+from floodkit.sources.sinks import path_exists, read_dataset, write_dataset
 from floodkit.sources.tables import read_table
 
 NODATA = -9999.0
@@ -188,7 +188,7 @@ def load_tiles_chunked(
     path = output_dir(spark, f"tables/{table}", root)
     schema = "tx bigint, ty bigint, n_valid int, file_id bigint, chunk_id bigint"
     pending = tiles
-    if _exists(spark, path):
+    if path_exists(spark, path):
         loaded = spark.read.schema(schema).parquet(path).select("file_id", "chunk_id").distinct()
         pending = tiles.join(loaded, ["file_id", "chunk_id"], "left_anti")
     pending = pending.repartition("file_id", "chunk_id").sortWithinPartitions("file_id", "chunk_id", "ty", "tx")

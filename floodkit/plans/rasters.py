@@ -25,7 +25,7 @@ from floodkit.operators.raster import (
     warp_bilinear,
 )
 from floodkit.session import output_dir, prepare
-from floodkit.sources.sinks import read_dataset, write_and_read, write_dataset
+from floodkit.sources.sinks import path_exists, read_dataset, write_and_read, write_dataset
 from floodkit.sources.tables import read_table
 
 LATTICE_RES = 5.0
@@ -46,13 +46,6 @@ def _blocks(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "depth_blocks")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asked through Hadoop so any cluster file system works."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 # ------------------------------------------------------------------ inventory
 
 
@@ -426,6 +419,7 @@ def patch_pixel_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def chunk_of(ix: str = "ix", iy: str = "iy", size: int = CHUNK) -> list:
+    """The lattice chunk of a cell: the unit in which the mosaic is stored and rewritten."""
     return [F.floor(F.col(ix) / size).alias("chunk_x"), F.floor(F.col(iy) / size).alias("chunk_y")]
 
 
@@ -520,7 +514,7 @@ def resume_warp(spark: SparkSession, root: str, collection: str = "pgra_l", res:
     store = output_dir(spark, f"resume_warp/{collection}", root)
     todo = find_missing_outputs(spark, root, collection, res)
     cells = "ix bigint, iy bigint, depth float, file_id bigint"
-    written = spark.read.schema(cells).parquet(store).select("file_id").distinct() if _exists(spark, store) else None
+    written = spark.read.schema(cells).parquet(store).select("file_id").distinct() if path_exists(spark, store) else None
     fresh = todo if written is None else todo.join(written, "file_id", "left_anti")
     f = _files(spark, root).join(fresh.select("file_id"), "file_id", "left_semi")
     p = valid_pixels(_blocks(spark, root), f, band=1)

@@ -34,3 +34,10 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
     """Write ``df`` and return the written rows, so later steps do not recompute it."""
     write_dataset(df, path, partition_by)
     return read_dataset(df.sparkSession, path, df)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked through Hadoop so any cluster file system works."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
