@@ -148,3 +148,34 @@ def test_positions_match_a_global_row_number(gs):
     assert got == want
     top = with_positions(df, [F.col("rp"), F.col("fid")], n=7).collect()
     assert sorted(r.position for r in top) == list(range(1, 8))
+
+
+def test_intersections_and_difference_add_up(gs):
+    from floodkit.operators.overlay import intersect_pairs
+
+    left = wkt_rows(gs, [(1, box(0, 0, 10, 10)), (2, "POLYGON((20 0,30 0,25 8,20 0))")])
+    right = wkt_rows(gs, [(10, box(-2, -2, 3, 3)), (11, box(5, 5, 12, 12)), (12, box(24, 1, 40, 2)), (13, box(10, 0, 11, 10))])
+    inter = intersect_pairs(left, right, cell=4.0).groupBy("l_id").agg(F.sum(geo.area("geometry")).alias("i"))
+    diff = subtract_partners(left, right, cell=4.0).select(F.col("fid").alias("l_id"), geo.area("geometry").alias("d"))
+    own = left.select(F.col("fid").alias("l_id"), geo.area("geometry").alias("a"))
+    rows = own.join(inter, "l_id", "left").join(diff, "l_id", "left").collect()
+    for r in rows:
+        assert (r.i or 0.0) + (r.d or 0.0) == pytest.approx(r.a)
+    # Box 13 only touches row 1: touching is no overlap.
+    assert {(r.l_id, r.r_id) for r in intersect_pairs(left, right, cell=4.0).collect()} == {(1, 10), (1, 11), (2, 12)}
+
+
+def test_dissolve_keeps_zones_apart_when_only_a_dropped_sliver_joins_them(gs):
+    from floodkit.operators.dissolve import dissolve
+    from floodkit.plans.geometry import keep_valid_polygons
+
+    rows = [
+        (1, 10.0, box(0, 0, 5, 5)),
+        (2, 10.0, box(5.2, 0, 10, 5)),
+        (3, 10.0, box(4.9, 2, 5.3, 2.5)),  # a 0.2 m2 sliver touching both
+        (4, 10.0, box(10, 0, 12, 5)),  # touches 2 along an edge
+        (5, 20.0, box(12, 0, 14, 5)),  # touches 4, but another return period
+    ]
+    df = keep_valid_polygons(wkt_rows(gs, rows, "fid long, rp double, wkt string"), 0.25).drop("area")
+    got = {r.fid: (r.n_members, r.area) for r in dissolve(df, ["rp"]).collect()}
+    assert got == {1: (1, pytest.approx(25.0)), 2: (2, pytest.approx(34.0)), 5: (1, pytest.approx(10.0))}
