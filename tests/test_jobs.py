@@ -147,3 +147,23 @@ def test_bilinear_warp_misses_no_cell(gs, root):
             want.add((c.ix, c.iy))
     got = {(r.ix, r.iy) for r in rasters.warp_bilinear_query(gs, root).where(F.col("file_id") == small.file_id).collect()}
     assert got == want
+
+
+def test_zero_depths_outside_districts_are_dropped(gs, data_dir):
+    root = f"{data_dir}/sf0.01"
+    got = {(r.file_id, r.px, r.py) for r in rasters.mask_zeros_outside(gs, root).collect()}
+    f = read_table(gs, root, "raster_files").where(F.col("collection") == "local_patch")
+    pix = rasters.valid_pixels(read_table(gs, root, "depth_blocks"), f, band=1).join(f.select("file_id", "x0", "y0", "res_x", "res_y"), "file_id")
+    pix = pix.select(
+        "file_id", "px", "py", "depth",
+        (F.col("x0") + (F.col("px") + 0.5) * F.col("res_x")).alias("cx"),
+        (F.col("y0") - (F.col("py") + 0.5) * F.col("res_y")).alias("cy"),
+    )
+    districts = read_table(gs, root, "district_bounds").select(geo.transform("geometry", F.col("srid"), F.lit(3035)).alias("g"))
+    # Brute force: every zero pixel against every district row.
+    zeros = pix.where("depth = 0")
+    inside = zeros.crossJoin(districts).where(geo.covers_point("g", "cx", "cy")).select("file_id", "px", "py").distinct()
+    want = {(r.file_id, r.px, r.py) for r in pix.where("depth != 0").select("file_id", "px", "py").collect()}
+    want |= {(r.file_id, r.px, r.py) for r in inside.collect()}
+    assert got == want
+    assert zeros.count() > 0
