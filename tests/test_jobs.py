@@ -167,3 +167,19 @@ def test_zero_depths_outside_districts_are_dropped(gs, data_dir):
     want |= {(r.file_id, r.px, r.py) for r in inside.collect()}
     assert got == want
     assert zeros.count() > 0
+
+
+def test_district_areas_equal_whole_group_unions(gs, root):
+    from floodkit.operators.aggregate import union_by_key
+    from floodkit.plans import hazard
+
+    got = {(r.adb, r.rp): r.area for r in hazard.hazard_area_by_district(gs, root).collect()}
+    rows = hazard.district_map_rows(gs, root)
+    whole = union_by_key(rows, ["adb", "rp"]).select("adb", "rp", geo.area("geometry").alias("a"))
+    want = {(r.adb, r.rp): r.a for r in whole.collect()}
+    assert got.keys() == want.keys() and got
+    for k in got:
+        assert got[k] == pytest.approx(want[k], rel=1e-9)
+    # Overlaps inside a group count once: the union is never more than the summed rows.
+    summed = {(r.adb, r.rp): r.s for r in rows.groupBy("adb", "rp").agg(F.sum("area").alias("s")).collect()}
+    assert all(got[k] <= summed[k] * (1 + 1e-9) for k in got)
