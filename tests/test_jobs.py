@@ -183,3 +183,16 @@ def test_district_areas_equal_whole_group_unions(gs, root):
     # Overlaps inside a group count once: the union is never more than the summed rows.
     summed = {(r.adb, r.rp): r.s for r in rows.groupBy("adb", "rp").agg(F.sum("area").alias("s")).collect()}
     assert all(got[k] <= summed[k] * (1 + 1e-9) for k in got)
+
+
+def test_update_window_equals_the_cellwise_maximum(gs, data_dir):
+    root = f"{data_dir}/sf0.01"
+    got = {(r.ix, r.iy): r.depth for r in rasters.update_window(gs, root).collect()}
+    base = rasters.mosaic_rows(gs, root).select("ix", "iy", "depth")
+    patch = rasters.patch_cells(gs, root).select("ix", "iy", "depth")
+    want = {(r.ix, r.iy): r.d for r in base.unionByName(patch).groupBy("ix", "iy").agg(F.max("depth").alias("d")).collect()}
+    assert got.keys() == want.keys()
+    assert all(got[k] == pytest.approx(want[k]) for k in got)
+    # A second run rewrites the touched chunks again and gives the same cells.
+    again = {(r.ix, r.iy): r.depth for r in rasters.update_window(gs, root).collect()}
+    assert again == got
