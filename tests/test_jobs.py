@@ -196,3 +196,25 @@ def test_update_window_equals_the_cellwise_maximum(gs, data_dir):
     # A second run rewrites the touched chunks again and gives the same cells.
     again = {(r.ix, r.iy): r.depth for r in rasters.update_window(gs, root).collect()}
     assert again == got
+
+
+def test_target_grids_enclose_their_sources(gs, root):
+    grids = rasters.plan_target_grids(gs, root)
+    files = read_table(gs, root, "raster_files")
+    corners = files.select(
+        "file_id",
+        F.explode(
+            F.array(
+                F.array(F.col("x0"), F.col("y0")),
+                F.array(F.col("x0") + F.col("width") * F.col("res_x"), F.col("y0")),
+                F.array(F.col("x0"), F.col("y0") - F.col("height") * F.col("res_y")),
+                F.array(F.col("x0") + F.col("width") * F.col("res_x"), F.col("y0") - F.col("height") * F.col("res_y")),
+            )
+        ).alias("c"),
+        "srid",
+    ).select("file_id", geo.transform_xy(F.col("c")[0], F.col("c")[1], "srid", F.lit(3035)).alias("t"))
+    rows = corners.join(grids, "file_id").collect()
+    assert rows
+    for r in rows:
+        assert r.t_x0 - 1e-6 <= r.t[0] <= r.t_x0 + r.t_width * r.res + 1e-6
+        assert r.t_y0 - r.t_height * r.res - 1e-6 <= r.t[1] <= r.t_y0 + 1e-6
