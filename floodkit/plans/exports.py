@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from floodkit.operators.raster import assemble_tiles, chunk_pixels, valid_pixels
 from floodkit.plans.rasters import CHUNK, TILE, check_tile_constraints, tile_footprints_of
-from floodkit.session import output_dir, prepare
+from floodkit.session import checkpoint_dir, output_dir
 from floodkit.sources import layers as L
 from floodkit.sources.sinks import path_exists, read_dataset, write_dataset
 from floodkit.sources.tables import read_table
@@ -29,7 +29,7 @@ def write_vector_layers(spark: SparkSession, root: str) -> DataFrame:
 
     The manifest is counted from the data read back, so it reports what was written.
     """
-    prepare(spark)
+    checkpoint_dir(spark)
     z = L.zones(spark, root).where(F.col("geometry").isNotNull())
     rows = z.select(
         "layer_id",
@@ -58,7 +58,7 @@ def write_vector_layers(spark: SparkSession, root: str) -> DataFrame:
 
 def write_container_layers(spark: SparkSession, root: str) -> DataFrame:
     """Write one container per class holding one layer per source layer; return the layers written."""
-    prepare(spark)
+    checkpoint_dir(spark)
     z = L.zones(spark, root).where(F.col("geometry").isNotNull() & F.col("name_risk").isNotNull() & F.col("national_risk").isNull())
     rows = z.select(
         F.col("name_risk").alias("risk"),
@@ -149,7 +149,7 @@ def load_tiles_to_database(
     constraints and extent are stored beside it. A failed load raises instead of
     reporting success. Returns the table's rows after loading.
     """
-    prepare(spark)
+    checkpoint_dir(spark)
     f = read_table(spark, root, "raster_files")
     if file_id is not None:
         f = f.where(F.col("file_id") == file_id)
@@ -179,7 +179,7 @@ def load_tiles_chunked(
     Each load is attempted up to ``attempts`` times before the job fails; chunks
     with no valid pixel are never loaded. The table is sorted by tile position.
     """
-    prepare(spark)
+    checkpoint_dir(spark)
     f = read_table(spark, root, "raster_files")
     p = chunk_pixels(valid_pixels(read_table(spark, root, "depth_blocks"), f, band=1), f, chunk)
     tiles = p.groupBy("file_id", "chunk_id", F.floor(F.col("px") / tile).alias("tx"), F.floor(F.col("py") / tile).alias("ty")).agg(
@@ -226,7 +226,7 @@ def publish_to_targets(spark: SparkSession, root: str, file_id: int | None = Non
     ``FLOODKIT_DB_PASSWORD_<ENV>``; no credential is ever written to the output.
     By default the raster with the smallest ``file_id`` is published.
     """
-    prepare(spark)
+    checkpoint_dir(spark)
     f = read_table(spark, root, "raster_files")
     if file_id is None:
         file_id = f.agg(F.min("file_id")).first()[0]

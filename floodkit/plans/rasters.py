@@ -24,7 +24,7 @@ from floodkit.operators.raster import (
     valid_pixels,
     warp_bilinear,
 )
-from floodkit.session import output_dir, prepare
+from floodkit.session import checkpoint_dir, output_dir, prepare
 from floodkit.sources.sinks import path_exists, read_dataset, write_and_read, write_dataset
 from floodkit.sources.tables import read_table
 
@@ -233,7 +233,7 @@ def write_raster_tiles(spark: SparkSession, root: str, size: int = CHUNK, tile:
     Tiles are cut within each chunk (edge tiles of a chunk are smaller), written
     partitioned by file and chunk; chunks without a valid pixel are never written.
     """
-    prepare(spark)
+    checkpoint_dir(spark)
     f = _files(spark, root)
     p = chunk_pixels(valid_pixels(_blocks(spark, root), f), f, size)
     manifest = p.groupBy("file_id", "band", "chunk_id").agg(

@@ -53,15 +53,40 @@ GEO_FUNCTIONS: dict[str, tuple[str, T.DataType]] = {
 }
 
 
-def _spark_jars_dir() -> str:
-    import pyspark
-
-    return os.path.join(os.path.dirname(pyspark.__file__), "jars")
-
-
-def build_geo_jar() -> str:
+# One class of each library that the source compiles against.
+_COMPILED_AGAINST = (
+    "org.locationtech.jts.geom.Geometry",
+    "org.apache.spark.sql.api.java.UDF1",
+    "org.apache.spark.sql.SparkSession",
+    "scala.collection.Seq",
+)
+
+
+def _class_path(spark: SparkSession) -> str:
+    """Jars (or folders) the running JVM loaded JTS, Spark and Scala from."""
+    jvm = spark._jvm
+    loader = jvm.java.lang.Thread.currentThread().getContextClassLoader()
+    found = []
+    for name in _COMPILED_AGAINST:
+        source = jvm.java.lang.Class.forName(name, False, loader).getProtectionDomain().getCodeSource()
+        path = jvm.java.nio.file.Paths.get(source.getLocation().toURI()).toString()
+        if path not in found:
+            found.append(path)
+    return os.pathsep.join(found)
+
+
+def _jdk_tool(spark: SparkSession, name: str) -> str:
+    """Path of a JDK command of the running JVM, or its bare name to search ``PATH``."""
+    home = spark._jvm.java.lang.System.getProperty("java.home")
+    path = os.path.join(home, "bin", name)
+    return path if os.path.exists(path) else name
+
+
+def build_geo_jar(spark: SparkSession) -> str:
     """Compile the geometry UDFs into a jar and return its path.
 
+    The class path is taken from the running JVM, wherever Spark is installed.
+
     The jar is cached in the system temporary folder under the hash of the source,
     so each machine compiles at most once per version of the source.
     """
@@ -76,16 +101,15 @@ def build_geo_jar() -> str:
         build = tempfile.mkdtemp(prefix="floodkit-geo-build-")
         classes = os.path.join(build, "classes")
         os.makedirs(classes)
-        classpath = os.path.join(_spark_jars_dir(), "*")
         done = subprocess.run(
-            ["javac", "-proc:none", "-nowarn", "-cp", classpath, "-d", classes, _SOURCE],
+            [_jdk_tool(spark, "javac"), "-proc:none", "-nowarn", "-cp", _class_path(spark), "-d", classes, _SOURCE],
             capture_output=True,
             text=True,
         )
         if done.returncode != 0:
             raise RuntimeError("compiling the geometry functions failed:\n" + done.stderr)
         staged = os.path.join(build, "floodkit-geo.jar")
-        subprocess.run(["jar", "cf", staged, "-C", classes, "."], check=True, capture_output=True)
+        subprocess.run([_jdk_tool(spark, "jar"), "cf", staged, "-C", classes, "."], check=True, capture_output=True)
         os.replace(staged, target)
     return target
 
@@ -94,7 +118,7 @@ def attach_geo(spark: SparkSession) -> None:
     """Register the ``geo_*`` SQL functions on ``spark`` (idempotent per session)."""
     if spark.conf.get(_ATTACHED_FLAG, "false") == "true":
         return
-    jar = spark.conf.get("floodkit.geo.jar", None) or os.environ.get("FLOODKIT_GEO_JAR") or build_geo_jar()
+    jar = spark.conf.get("floodkit.geo.jar", None) or os.environ.get("FLOODKIT_GEO_JAR") or build_geo_jar(spark)
     spark.sql(f"ADD JAR '{jar}'")
     for name, (cls, rtype) in GEO_FUNCTIONS.items():
         spark.udf.registerJavaFunction(name, f"FloodGeo${cls}", rtype)
