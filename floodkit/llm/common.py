@@ -59,3 +59,12 @@ def row_keys(doc_id: Column, text: Column) -> list[Column]:
         F.coalesce(doc_id.cast("long"), F.lit(2**63 - 1)).alias("doc_key"),
         F.hash(text).alias("text_key"),
     ]
+
+
+def rows_with(docs: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """``row`` (all columns of ``docs`` as one struct) with its keys, joined with ``keys`` on them.
+
+    Nesting the row keeps its column names apart from those that an operator adds.
+    """
+    rows = docs.select(F.struct("*").alias("row"), *row_keys(F.col("doc_id"), F.col("text")))
+    return rows.join(keys, ["doc_key", "text_key"], how)
