@@ -9,13 +9,14 @@ as Parquet tables under the job's output folder, with the same rows.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodkit.operators.raster import assemble_tiles, chunk_pixels, valid_pixels
-from floodkit.plans.rasters import CHUNK, TILE, check_tile_constraints, tile_footprints_of
+from floodkit.plans.rasters import CHUNK, TILE, check_tile_constraints
 from floodkit.session import checkpoint_dir, output_dir
 from floodkit.sources import layers as L
 from floodkit.sources.sinks import path_exists, read_dataset, write_dataset
@@ -116,33 +117,48 @@ def read_stored_table(spark: SparkSession, table: str, source: str, like: DataFr
 
 
 def tile_rows(pixels: DataFrame, files: DataFrame, width: int, height: int) -> DataFrame:
-    """Tiles for loading: cells with nodata as -9999, valid count and footprint in the file's CRS."""
-    t = assemble_tiles(pixels, width, height)
-    t = t.withColumn("cells", F.transform("cells", lambda x: F.coalesce(x, F.lit(NODATA).cast("float"))))
-    fp = tile_footprints_of(t.select("file_id", "band", "tx", "ty", "n_valid"), files, width) if width == height else None
-    if fp is None:
-        g = files.select("file_id", "srid", "x0", "y0", "res_x", "res_y", "width", "height")
-        x_end = F.least((F.col("tx") + 1) * width, F.col("width"))
-        y_end = F.least((F.col("ty") + 1) * height, F.col("height"))
-        fp = t.join(g, "file_id").select(
-            "file_id",
-            "band",
-            "tx",
-            "ty",
-            "srid",
-            "n_valid",
-            (F.col("x0") + F.col("tx") * width * F.col("res_x")).alias("xmin"),
-            (F.col("y0") - y_end * F.col("res_y")).alias("ymin"),
-            (F.col("x0") + x_end * F.col("res_x")).alias("xmax"),
-            (F.col("y0") - F.col("ty") * height * F.col("res_y")).alias("ymax"),
-        )
-    return fp.join(t.select("file_id", "band", "tx", "ty", "cells"), ["file_id", "band", "tx", "ty"])
+    """Tiles for loading, one row per file and tile with a valid cell in any band.
+
+    ``cells`` holds the cells of all ``bands`` with nodata as -9999, ``n_valid`` counts the
+    valid cells of band 1; the footprint is in the file's CRS, clipped to the raster.
+    """
+    t = banded(assemble_tiles(pixels, width, height), ["file_id", "tx", "ty"])
+    g = files.select("file_id", "srid", "x0", "y0", "res_x", "res_y", "width", "height")
+    x_end = F.least((F.col("tx") + 1) * width, F.col("width"))
+    y_end = F.least((F.col("ty") + 1) * height, F.col("height"))
+    return t.join(g, "file_id").select(
+        "file_id",
+        "tx",
+        "ty",
+        "srid",
+        "n_valid",
+        (F.col("x0") + F.col("tx") * width * F.col("res_x")).alias("xmin"),
+        (F.col("y0") - y_end * F.col("res_y")).alias("ymin"),
+        (F.col("x0") + x_end * F.col("res_x")).alias("xmax"),
+        (F.col("y0") - F.col("ty") * height * F.col("res_y")).alias("ymax"),
+        "bands",
+        "cells",
+    )
+
+
+def banded(tiles: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per tile from one per tile and band: ``keys, n_valid, bands, cells``.
+
+    ``cells`` holds the cells of the first of ``bands``, then those of the next, so both
+    are plain arrays that databases store.
+    """
+    cells = F.transform("cells", lambda x: F.coalesce(x, F.lit(NODATA).cast("float")))
+    rows = tiles.groupBy(*keys).agg(
+        F.coalesce(F.max(F.when(F.col("band") == 1, F.col("n_valid"))), F.lit(0)).cast("int").alias("n_valid"),
+        F.sort_array(F.collect_list(F.struct("band", cells.alias("cells")))).alias("b"),
+    )
+    return rows.select(*keys, "n_valid", F.col("b.band").alias("bands"), F.flatten("b.cells").alias("cells"))
 
 
 def load_tiles_to_database(
     spark: SparkSession, root: str, file_id: int | None = None, table: str = "depth_tiles", srid: int | None = None, tile: tuple[int, int] = (TILE, TILE)
 ) -> DataFrame:
-    """Load band 1 of a raster (all rasters by default) as a table of tiles in one pass.
+    """Load a raster (all rasters by default) with all its bands as a table of tiles in one pass.
 
     The rows are sorted by footprint so the stored table can be searched by location
     (Parquet min/max statistics, or an index built by the database), and the raster
@@ -153,12 +169,12 @@ def load_tiles_to_database(
     f = read_table(spark, root, "raster_files")
     if file_id is not None:
         f = f.where(F.col("file_id") == file_id)
-    p = valid_pixels(read_table(spark, root, "depth_blocks"), f, band=1)
+    p = valid_pixels(read_table(spark, root, "depth_blocks"), f)
     rows = tile_rows(p, f, tile[0], tile[1])
     if srid is not None:
         rows = rows.withColumn("srid", F.lit(int(srid)))
     rows = rows.repartitionByRange("srid", "xmin", "ymin").sortWithinPartitions("srid", "xmin", "ymin")
-    rows = rows.select("file_id", "tx", "ty", "srid", "n_valid", "xmin", "ymin", "xmax", "ymax", "cells")
+    rows = rows.select("file_id", "tx", "ty", "srid", "n_valid", "xmin", "ymin", "xmax", "ymax", "bands", "cells")
     store_table(rows, table, root)
     constraints = check_tile_constraints(spark, root).join(
         f.select("collection").distinct(), "collection", "left_semi"
@@ -177,35 +193,50 @@ def load_tiles_chunked(
     the rest are written with dynamic partition overwrite keyed by file and chunk,
     so a retried or repeated chunk replaces itself rather than appending twice.
     Each load is attempted up to ``attempts`` times before the job fails; chunks
-    with no valid pixel are never loaded. The table is sorted by tile position.
+    with no valid pixel are never loaded. The table holds the cells of every band with
+    nodata as -9999 and each tile's footprint; its files are sorted by footprint, so
+    their statistics serve as the index.
     """
     checkpoint_dir(spark)
     f = read_table(spark, root, "raster_files")
-    p = chunk_pixels(valid_pixels(read_table(spark, root, "depth_blocks"), f, band=1), f, chunk)
-    tiles = p.groupBy("file_id", "chunk_id", F.floor(F.col("px") / tile).alias("tx"), F.floor(F.col("py") / tile).alias("ty")).agg(
-        F.count(F.lit(1)).cast("int").alias("n_valid")
-    )
+    p = chunk_pixels(valid_pixels(read_table(spark, root, "depth_blocks"), f), f, chunk)
+    tiles = banded(assemble_tiles(p, tile, keys=("file_id", "band", "chunk_id")), ["file_id", "chunk_id", "tx", "ty"])
+    tiles = with_chunk_footprints(tiles, f, chunk, tile)
     path = output_dir(spark, f"tables/{table}", root)
-    schema = "tx bigint, ty bigint, n_valid int, file_id bigint, chunk_id bigint"
+    schema = tiles.schema
     pending = tiles
     if path_exists(spark, path):
         loaded = spark.read.schema(schema).parquet(path).select("file_id", "chunk_id").distinct()
         pending = tiles.join(loaded, ["file_id", "chunk_id"], "left_anti")
-    pending = pending.repartition("file_id", "chunk_id").sortWithinPartitions("file_id", "chunk_id", "ty", "tx")
-    error = None
-    for _ in range(max(1, attempts)):
+    for attempt in range(1, attempts + 1):
         try:
-            write_dataset(pending, path, ["file_id", "chunk_id"], dynamic=True)
-            error = None
+            write_dataset(pending, path, ["file_id", "chunk_id"], dynamic=True, sort_by=["ymin", "xmin"])
             break
         except Exception as e:
-            error = e
-    if error is not None:
-        raise RuntimeError("loading chunks failed after retries") from error
+            if attempt == attempts:
+                raise RuntimeError("loading chunks failed after retries") from e
+            logging.getLogger(__name__).warning("loading chunks failed, attempt %d: %s", attempt, e)
     back = spark.read.schema(schema).parquet(path)
     return back.select("file_id", "chunk_id", "tx", "ty", "n_valid")
 
 
+def with_chunk_footprints(tiles: DataFrame, files: DataFrame, chunk: int, tile: int) -> DataFrame:
+    """``tiles`` cut inside chunks, with the map extent of each, clipped to chunk and raster."""
+    g = files.select("file_id", "srid", "x0", "y0", "res_x", "res_y", "width", "height")
+    rows = F.ceil(F.col("height") / chunk)
+    left, top = F.floor(F.col("chunk_id") / rows) * chunk, F.pmod(F.col("chunk_id"), rows) * chunk
+    right = F.least(left + F.least((F.col("tx") + 1) * tile, F.lit(chunk)), F.col("width"))
+    bottom = F.least(top + F.least((F.col("ty") + 1) * tile, F.lit(chunk)), F.col("height"))
+    return tiles.join(g, "file_id").select(
+        *tiles.columns,
+        "srid",
+        (F.col("x0") + (left + F.col("tx") * tile) * F.col("res_x")).alias("xmin"),
+        (F.col("y0") - bottom * F.col("res_y")).alias("ymin"),
+        (F.col("x0") + right * F.col("res_x")).alias("xmax"),
+        (F.col("y0") - (top + F.col("ty") * tile) * F.col("res_y")).alias("ymax"),
+    )
+
+
 def resolved_targets(spark: SparkSession, root: str, default_table: str) -> DataFrame:
     """Targets with each unset setting taken from the shared row (the row with no ``env``)."""
     t = read_table(spark, root, "publish_targets")
@@ -231,7 +262,7 @@ def publish_to_targets(spark: SparkSession, root: str, file_id: int | None = Non
     if file_id is None:
         file_id = f.agg(F.min("file_id")).first()[0]
     f = f.where(F.col("file_id") == file_id)
-    pixels = valid_pixels(read_table(spark, root, "depth_blocks"), f, band=1).persist()
+    pixels = valid_pixels(read_table(spark, root, "depth_blocks"), f).persist()
     targets = resolved_targets(spark, root, default_table).collect()
     out = []
     for t in targets:
@@ -242,7 +273,7 @@ def publish_to_targets(spark: SparkSession, root: str, file_id: int | None = Non
             rows = tile_rows(pixels, f, w, h)
             if t["srid"] is not None:
                 rows = rows.withColumn("srid", F.lit(int(t["srid"])))
-            rows = rows.select("file_id", "tx", "ty", "srid", "n_valid", "xmin", "ymin", "xmax", "ymax", "cells")
+            rows = rows.select("file_id", "tx", "ty", "srid", "n_valid", "xmin", "ymin", "xmax", "ymax", "bands", "cells")
             name = f"{t['env']}/{t['schema_name']}.{t['table_name']}"
             if spark.conf.get("floodkit.jdbc.publish", "false") == "true":
                 url = f"jdbc:postgresql://{t['host']}:{t['port']}/{t['dbname']}"
@@ -253,7 +284,8 @@ def publish_to_targets(spark: SparkSession, root: str, file_id: int | None = Non
                 path = output_dir(spark, f"published/{name}", root)
                 rows.write.mode("overwrite").parquet(path)
                 n_tiles = spark.read.parquet(path).count()
-        except Exception:
+        except Exception as e:
+            logging.getLogger(__name__).warning("loading target %s failed: %s", t["env"], e)
             status = "failed"
         out.append((t["env"], t["host"], t["port"], t["dbname"], t["db_user"], t["schema_name"], t["table_name"], t["srid"], t["tile_size"], int(n_tiles), status))
     pixels.unpersist()

@@ -132,10 +132,18 @@ def drop_empty_geometries(spark: SparkSession, root: str) -> DataFrame:
     return z.where(F.col("geometry").isNotNull() & ~geo.is_empty("geometry"))
 
 
-def filter_valid_geometries(spark: SparkSession, root: str, min_area: float = SLIVER_AREA) -> DataFrame:
-    """Repaired zones of metric layers that are polygonal, non-empty and above the sliver limit."""
+def filter_valid_geometries(spark: SparkSession, root: str, min_area: float = SLIVER_AREA, layers: list[int] | None = None) -> DataFrame:
+    """Repaired zones that are polygonal, non-empty and above the sliver limit.
+
+    Reads all layers in metres, or those named in ``layers``; naming one in degrees is an error.
+    """
     prepare(spark)
-    z = L.zones(spark, root, "geometry").where(F.col("layer_srid").isin(*METRIC_SRIDS))
+    z = L.zones(spark, root, "geometry")
+    if layers is not None:
+        z = z.where(F.col("layer_id").isin(*layers))
+        if z.where(F.col("layer_srid").isin(*GEOGRAPHIC_SRIDS)).limit(1).count():
+            raise ValueError("an area limit needs layers in metres")
+    z = z.where(F.col("layer_srid").isin(*METRIC_SRIDS))
     return keep_valid_polygons(z.select("fid", "geometry"), min_area).select("fid", "area", "geometry")
 
 

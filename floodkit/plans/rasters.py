@@ -24,7 +24,7 @@ from floodkit.operators.raster import (
     valid_pixels,
     warp_bilinear,
 )
-from floodkit.session import checkpoint_dir, output_dir, prepare
+from floodkit.session import checkpoint_dir, materialize, output_dir, prepare
 from floodkit.sources.sinks import path_exists, read_dataset, write_and_read, write_dataset
 from floodkit.sources.tables import read_table
 
@@ -200,7 +200,7 @@ def tile_footprints_of(counts: DataFrame, files: DataFrame, size: int) -> DataFr
 
 
 def tile_footprints(spark: SparkSession, root: str, size: int = TILE) -> DataFrame:
-    """Map extent of every tile holding a valid pixel, sorted by location so Parquet statistics prune."""
+    """Map extent of every tile holding a valid pixel."""
     counts = tile_counts(_blocks(spark, root), _files(spark, root), size)
     fp = tile_footprints_of(counts, _files(spark, root), size)
     return fp.select("file_id", "band", "tx", "ty", "srid", "xmin", "ymin", "xmax", "ymax")
@@ -506,7 +506,8 @@ def resume_warp(spark: SparkSession, root: str, collection: str = "pgra_l", res:
     """Warp only the sources with no output yet and report each one's valid cell count.
 
     A source counts as done when the delivered listing names its output, or when an
-    earlier run of this job already wrote it; a rerun therefore warps nothing new.
+    earlier run of this job recorded it; a rerun therefore warps nothing new, not even
+    sources without a valid cell.
     Each output is written by Spark's commit protocol, so a failed write never
     leaves a partial output under the final name.
     """
@@ -514,12 +515,14 @@ def resume_warp(spark: SparkSession, root: str, collection: str = "pgra_l", res:
     store = output_dir(spark, f"resume_warp/{collection}", root)
     todo = find_missing_outputs(spark, root, collection, res)
     cells = "ix bigint, iy bigint, depth float, file_id bigint"
-    written = spark.read.schema(cells).parquet(store).select("file_id").distinct() if path_exists(spark, store) else None
-    fresh = todo if written is None else todo.join(written, "file_id", "left_anti")
-    f = _files(spark, root).join(fresh.select("file_id"), "file_id", "left_semi")
+    finished = f"{store}_finished"
+    written = spark.read.schema("file_id bigint").parquet(finished) if path_exists(spark, finished) else None
+    fresh = materialize((todo if written is None else todo.join(written, "file_id", "left_anti")).select("file_id"))
+    f = _files(spark, root).join(fresh, "file_id", "left_semi")
     p = valid_pixels(_blocks(spark, root), f, band=1)
     w = warp_bilinear(p, f, res=res, target_srid=LATTICE_SRID)
     write_dataset(w.select("ix", "iy", "depth", "file_id"), store, ["file_id"], dynamic=True)
+    fresh.coalesce(1).write.mode("append").parquet(finished)
     done = spark.read.schema(cells).parquet(store)
     counts = done.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_valid"))
     return todo.join(counts, "file_id", "left").select(

@@ -170,7 +170,9 @@ def output_dir(spark: SparkSession, name: str, source: str | None = None) -> str
     if not base:
         base = checkpoint_dir(spark).rstrip("/") + "/floodkit-output"
     if source is not None:
-        tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+        # A path with a scheme means the same from everywhere.
+        place = source.rstrip("/") if "://" in source else os.path.abspath(source)
+        tag = hashlib.sha1(place.encode()).hexdigest()[:12]
         base = f"{base.rstrip('/')}/{tag}"
     return f"{base.rstrip('/')}/{name}"
 

@@ -10,12 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_dataset(df: DataFrame, path: str, partition_by: list[str] | None = None, dynamic: bool = False) -> None:
+def write_dataset(df: DataFrame, path: str, partition_by: list[str] | None = None, dynamic: bool = False, sort_by: list[str] | None = None) -> None:
     """Write ``df`` as Parquet at ``path``, replacing earlier output.
 
+    Rows of a folder are brought together first, so it gets few files; Spark splits
+    folders that are too large for one task. ``sort_by`` orders the rows of each file.
+
     With ``dynamic`` only the partitions present in ``df`` are replaced and the
     others are left alone.
     """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *(sort_by or []))
     w = df.write.mode("overwrite")
     if dynamic:
         w = w.option("partitionOverwriteMode", "dynamic")
