@@ -37,8 +37,9 @@ class WordTokenizer:
 
     For tokenizers that lower-case, never join text across white space and mark the last
     token of a word with ``</w>``. A plain word shares its ids with its capitalised and
-    punctuated forms, and new plain words are encoded many at a time. The memory is emptied at
-    ``limit`` words, so it stays bounded. Strings of special tokens count as ordinary text.
+    punctuated forms, and new plain words are encoded many at a time. At most ``limit`` words
+    are remembered: the first ones, which hold nearly all common words. Strings of
+    special tokens count as ordinary text.
     """
 
     def __init__(self, path: str, limit: int = 400_000):
@@ -54,24 +55,25 @@ class WordTokenizer:
         self.limit = limit
 
     def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+        # The fast form leaves out character offsets.
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
 
-    def _learn(self, words: set[str]) -> None:
-        if len(self.known) + len(words) > self.limit:
-            self.known, self.parts = {}, {"": b""}
+    def _learn(self, words: set[str]) -> dict[str, bytes]:
+        if len(self.parts) > self.limit:
+            self.parts = {"": b""}
         plain = {w: m for w in words if (m := _PLAIN.fullmatch(w))}
         stems = list({w for m in plain.values() if (w := m[1].lower()) not in self.parts})
-        for at in range(0, len(stems), 256):  # the tokenizer's time grows with the square of a text's length
-            some = stems[at : at + 256]
+        for at in range(0, len(stems), 32):  # the tokenizer's time grows with the square of a text's length
+            some = stems[at : at + 32]
             ids = self._encode(" ".join(some))
             ends = (np.flatnonzero(self.closes[ids]) + 1) * 4
             ids = ids.tobytes()
             self.parts.update((w, ids[a:b]) for w, a, b in zip(some, [0, *ends[:-1].tolist()], ends.tolist()))
         for tail in {m[2] for m in plain.values() if m[2] not in self.parts}:
             self.parts[tail] = self._encode(tail).tobytes()
-        for w in words:
-            m = plain.get(w)
-            self.known[w] = self.parts[m[1].lower()] + self.parts[m[2]] if m else self._encode(w).tobytes()
+        whole = {w: self.parts[m[1].lower()] + self.parts[m[2]] for w, m in plain.items()}
+        whole.update((w, self._encode(w).tobytes()) for w in words if w not in plain)
+        return whole
 
     def ids(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers."""
@@ -80,7 +82,10 @@ class WordTokenizer:
         words = text.split()
         new = {w for w in words if w not in self.known}
         if new:
-            self._learn(new if len(self.known) + len(new) <= self.limit else set(words))
+            learned = self._learn(new)
+            if len(self.known) + len(new) > self.limit:
+                return b"".join([learned[w] if w in learned else self.known[w] for w in words])
+            self.known.update(learned)
         return b"".join(map(self.known.__getitem__, words))
 
 
