@@ -4,8 +4,8 @@ A text is cut into sentences. Every run of ``RUN`` consecutive sentences is hash
 runs are matched across the corpus. Where a run occurs more than once, its first
 occurrence (smallest document id, then position) stays and the sentences under every
 other one are removed, provided they form a stretch of at least ``MIN_WORDS`` words:
-stock phrases of a line or two stay. Where to cut depends only on the words at hand, so a passage is
-cut the same way wherever it stands.
+stock phrases of a line or two stay. Long sentences are cut where only the words nearby decide, so a
+passage is cut the same way wherever it stands, and any 50 words in a row that repeat hold a whole run.
 """
 
 from __future__ import annotations
@@ -23,18 +23,32 @@ from pyspark.sql import functions as F
 from floodkit.llm.common import read_corpus, stored
 
 RUN = 3
-RUN_WORDS = 8
 MIN_WORDS = 25
 LONG = 12
+NEAR = 8
 _SENTENCE = re.compile(r"[^.!?\n]+[.!?\n]*\s*|[.!?\n]+\s*")
 _WORD = re.compile(r"\s*\S+\s*")
 
 
+def _cut_points(words: list[str], near: int = NEAR) -> list[int]:
+    """Positions of the words that have the lowest checksum of some ``near`` neighbouring words, the last of equals."""
+    h = [zlib.crc32(w.encode("utf-8", "surrogatepass")) for w in words]
+    low, found = 0, []
+    for i, x in enumerate(h):
+        if x <= h[low]:
+            low = i
+        elif i - low >= near:
+            low = min(range(i, i - near, -1), key=h.__getitem__)
+        if i >= near - 1 and (not found or found[-1] != low):
+            found.append(low)
+    return found
+
+
 def sentences(text: str) -> list[str]:
     """Sentences of ``text`` with the white space after them; joined they give the text back.
 
-    Sentences of more than ``LONG`` words are cut after every word whose checksum is a
-    multiple of 8. Pieces without a word are added to the sentence before.
+    Sentences of more than ``LONG`` words are cut further, at least once in ``NEAR`` words.
+    Pieces without a word are added to the sentence before.
     """
     out: list[str] = []
     for piece in _SENTENCE.findall(text):
@@ -44,32 +58,24 @@ def sentences(text: str) -> list[str]:
         elif len(words) <= LONG:
             out.append(piece)
         else:
-            start = end = 0
-            for m, w in zip(_WORD.finditer(piece), words):
-                end = m.end()
-                if zlib.crc32(w.encode("utf-8", "surrogatepass")) % 8 == 0:
-                    out.append(piece[start:end])
-                    start = end
-            if start < len(piece):
-                out.append(piece[start:])
+            ends = [m.end() for m in _WORD.finditer(piece)]
+            edges = [0, *(ends[i] for i in _cut_points(words)), len(piece)]
+            out += [piece[a:b] for a, b in zip(edges, edges[1:]) if a < b]
     return out
 
 
-def run_hashes(text: str, run: int = RUN, run_words: int = RUN_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Position and 64-bit hash of each run of ``run`` sentences with at least ``run_words`` words."""
-    pieces = [s.split() for s in sentences(text)]
+def run_hashes(text: str, run: int = RUN) -> tuple[np.ndarray, np.ndarray]:
+    """Position and 64-bit hash of each run of ``run`` sentences."""
+    pieces = [" ".join(s.split()) for s in sentences(text)]
     n = len(pieces) - run + 1
     if n < 1:
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    one = np.array([xxhash.xxh3_64_intdigest(" ".join(w).encode("utf-8", "surrogatepass")) for w in pieces], dtype=np.uint64)
-    size = np.array([len(w) for w in pieces])
-    h, words = np.zeros(n, np.uint64), np.zeros(n, np.int64)
+    one = np.array([xxhash.xxh3_64_intdigest(w.encode("utf-8", "surrogatepass")) for w in pieces], dtype=np.uint64)
+    h = np.zeros(n, np.uint64)
     for k in range(run):
         h = (h ^ one[k : k + n]) * np.uint64(0x9E3779B97F4A7C15)
         h ^= h >> np.uint64(29)
-        words += size[k : k + n]
-    at = np.flatnonzero(words >= run_words)
-    return at, h[at].view(np.int64)
+    return np.arange(n), h.view(np.int64)
 
 
 def _keys(docs: DataFrame) -> list[Column]:

@@ -214,6 +214,18 @@ def test_repeated_passages_stay_only_in_the_first_document(docs, none):
     assert all("".join(substring_dedup.sentences(t)) == t for t in TEXTS if t)
 
 
+def test_any_fifty_repeated_words_hold_a_whole_run():
+    for k in range(300):
+        words = [RNG.choice(VOCAB if k % 3 else VOCAB[:4]) for _ in range(50)]
+        every = RNG.choice([2, 5, 14, 99])
+        shared = " ".join(w + "." if i % every == every - 1 else w for i, w in enumerate(words))
+        a, b = (f"{prose(RNG.randint(0, 30))} {shared} {prose(RNG.randint(0, 30))}" for _ in range(2))
+        known = set(substring_dedup.run_hashes(a)[1].tolist())
+        at, h = substring_dedup.run_hashes(b)
+        text, cut = substring_dedup.cut_text(b, [p for p, x in zip(at, h.tolist()) if x in known])
+        assert cut >= substring_dedup.RUN and len(text) < len(b)
+
+
 def test_edits_keep_counts_exact():
     p = token_counts.PieceCounter(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.RANKS))
     make = lambda n: "".join(RNG.choice("ab Zé  \n\t'st1²!.ll") for _ in range(n))
