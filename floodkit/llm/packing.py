@@ -61,18 +61,23 @@ class WordTokenizer:
     def _learn(self, words: set[str]) -> dict[str, bytes]:
         if len(self.parts) > self.limit:
             self.parts = {"": b""}
-        plain = {w: m for w in words if (m := _PLAIN.fullmatch(w))}
-        stems = list({w for m in plain.values() if (w := m[1].lower()) not in self.parts})
+        parts, plain, whole = self.parts, [], {}
+        for w in words:
+            m = _PLAIN.fullmatch(w)
+            if m:
+                plain.append((w, m[1].lower(), m[2]))
+            else:
+                whole[w] = self._encode(w).tobytes()
+        stems = list({stem for _, stem, _ in plain if stem not in parts})
         for at in range(0, len(stems), 32):  # the tokenizer's time grows with the square of a text's length
             some = stems[at : at + 32]
             ids = self._encode(" ".join(some))
-            ends = (np.flatnonzero(self.closes[ids]) + 1) * 4
+            ends = ((np.flatnonzero(self.closes[ids]) + 1) * 4).tolist()
             ids = ids.tobytes()
-            self.parts.update((w, ids[a:b]) for w, a, b in zip(some, [0, *ends[:-1].tolist()], ends.tolist()))
-        for tail in {m[2] for m in plain.values() if m[2] not in self.parts}:
-            self.parts[tail] = self._encode(tail).tobytes()
-        whole = {w: self.parts[m[1].lower()] + self.parts[m[2]] for w, m in plain.items()}
-        whole.update((w, self._encode(w).tobytes()) for w in words if w not in plain)
+            parts.update(zip(some, map(ids.__getitem__, map(slice, [0, *ends[:-1]], ends))))
+        for tail in {tail for _, _, tail in plain if tail not in parts}:
+            parts[tail] = self._encode(tail).tobytes()
+        whole.update([(w, parts[stem] + parts[tail] if tail else parts[stem]) for w, stem, tail in plain])
         return whole
 
     def ids(self, text: str) -> bytes:
@@ -80,7 +85,7 @@ class WordTokenizer:
         if _SEPARATORS.search(text):
             return self._encode(text).tobytes()
         words = text.split()
-        new = {w for w in words if w not in self.known}
+        new = set(words).difference(self.known)
         if new:
             learned = self._learn(new)
             if len(self.known) + len(new) > self.limit:
