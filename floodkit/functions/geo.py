@@ -78,20 +78,10 @@ def intersection(a, b) -> Column:
     return _call("geo_intersection", a, b)
 
 
-def intersection_all(a, b) -> Column:
-    """Intersection that reports the shared boundary of polygons that only touch."""
-    return _call("geo_intersection_all", a, b)
-
-
 def difference(a, b) -> Column:
     return _call("geo_difference", a, b)
 
 
-def difference_all(g, arr) -> Column:
-    """``g`` minus every geometry of the array column ``arr`` that it meets (polygonal)."""
-    return _call("geo_difference_all", g, arr)
-
-
 def union_all(arr) -> Column:
     """Union of an array column of geometries."""
     return _call("geo_union_all", arr)
@@ -123,10 +113,6 @@ def to_wkt(g) -> Column:
     return _call("geo_to_wkt", g)
 
 
-def make_box(xmin, ymin, xmax, ymax) -> Column:
-    return _call("geo_make_box", xmin, ymin, xmax, ymax)
-
-
 def transform(g, src_srid, dst_srid) -> Column:
     """Transform every vertex between the supported coordinate systems."""
     return _call("geo_transform", g, src_srid, dst_srid)

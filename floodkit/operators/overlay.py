@@ -16,83 +16,12 @@ from pyspark.sql import functions as F
 from floodkit.functions import geo
 from floodkit.operators.aggregate import union_by_key
 from floodkit.operators.spatial_join import BOX, box_pairs, choose_cell_size, with_bounds
-from floodkit.session import materialize
 
 
 def _boxed(df: DataFrame, geom: str) -> DataFrame:
     return df if all(b in df.columns for b in BOX) else with_bounds(df, geom)
 
 
-SPLIT_FACTOR = 8
-
-
-def split_large(df: DataFrame, grid: float, geom: str = "geometry") -> DataFrame:
-    """Cut rows wider or taller than ``grid`` into their pieces in each grid cell.
-
-    Adds ``_part``: 0 for rows kept whole, 1, 2, ... for the pieces of a cut row. A
-    river running across a whole district would otherwise be one task's worth of
-    work against thousands of partners; its pieces are spread over many tasks.
-    """
-    g = F.lit(float(grid))
-    span = F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin"))
-    whole = df.where(span <= g).withColumn("_part", F.lit(0).cast("long"))
-    big = df.where(span > g).select(
-        *[c for c in df.columns if c not in (geom, *BOX)], F.posexplode(geo.grid_pieces(geom, g)).alias("_part", geom)
-    )
-    # The pieces of one row come out of one task; spread them before the work on each.
-    spread = max(8, df.sparkSession.sparkContext.defaultParallelism * 4)
-    big = big.withColumn("_part", F.col("_part").cast("long") + 1).repartition(spread)
-    return whole.unionByName(with_bounds(big, geom).select(*whole.columns))
-
-
-HOT_PARTNERS = 256
-
-
-def _subtract_unions(lrows: DataFrame, lid: str, pairs: DataFrame, rgeo: DataFrame, keys: list[str], geom: str) -> DataFrame:
-    """``lrows`` minus, per row, the union of its paired right geometries cut to the row's box."""
-    lbox = lrows.select(*keys, F.col(lid).alias("l_id"), *[F.col(b).alias(f"l_{b}") for b in BOX])
-    cut = (
-        pairs.select(*keys, "l_id", "r_id")
-        .join(rgeo, [*keys, "r_id"])
-        .join(lbox, [*keys, "l_id"])
-        .select(
-            *keys,
-            "l_id",
-            geo.clip_box("_rg", F.col("l_xmin"), F.col("l_ymin"), F.col("l_xmax"), F.col("l_ymax")).alias("_cut"),
-        )
-        .where(~geo.is_empty("_cut"))
-    )
-    unions = union_by_key(cut, [*keys, "l_id"], "_cut").withColumnRenamed("l_id", lid).withColumnRenamed("_cut", "_u")
-    joined = lrows.join(unions, [*keys, lid], "left")
-    result = F.when(F.col("_u").isNull(), geo.polygonal(geom)).otherwise(geo.polygonal(geo.difference(geom, "_u")))
-    return joined.withColumn(geom, result).where(~geo.is_empty(geom)).drop("_u")
-
-
-def _subtract_collected(lrows: DataFrame, lid: str, pairs: DataFrame, rgeo: DataFrame, keys: list[str], geom: str) -> DataFrame:
-    """``lrows`` minus their partners, each row's partner list collected whole.
-
-    Only for rows with a bounded number of partners (see ``hot_partners``). Each
-    partner is cut to the row's box first, so a large partner shared by many rows
-    is not copied whole into every list.
-    """
-    lbox = lrows.select(*keys, F.col(lid).alias("l_id"), *[F.col(b).alias(f"l_{b}") for b in BOX])
-    cut = (
-        pairs.select(*keys, "l_id", "r_id")
-        .join(rgeo, [*keys, "r_id"])
-        .join(lbox, [*keys, "l_id"])
-        .select(
-            *keys,
-            "l_id",
-            geo.clip_box("_rg", F.col("l_xmin"), F.col("l_ymin"), F.col("l_xmax"), F.col("l_ymax")).alias("_cut"),
-        )
-        .where(~geo.is_empty("_cut"))
-    )
-    lists = cut.groupBy(*keys, "l_id").agg(F.collect_list("_cut").alias("_parts")).withColumnRenamed("l_id", lid)
-    joined = lrows.join(lists, [*keys, lid], "left")
-    result = F.when(F.col("_parts").isNull(), geo.polygonal(geom)).otherwise(geo.difference_all(geom, "_parts"))
-    return joined.withColumn(geom, result).where(~geo.is_empty(geom)).drop("_parts")
-
-
 def subtract_partners(
     left: DataFrame,
     right: DataFrame,
@@ -104,59 +33,32 @@ def subtract_partners(
     extra: Column | None = None,
     carry: list[str] | None = None,
     cell: float | None = None,
-    hot_partners: int = HOT_PARTNERS,
 ) -> DataFrame:
     """Each left row minus the union of the right rows (same ``keys``) it meets.
 
     ``extra`` is an optional pair condition over the carried columns of both
     sides, named ``l_<col>`` and ``r_<col>`` for each column in ``carry`` (for
-    example a priority order for a self-subtraction); carry the ids to compare
-    them, as a piece of a split row has a composite ``l_id``.
+    example a priority order for a self-subtraction).
     Left rows with no partner pass whole. Only the polygonal part of each result is
     kept and rows left empty are dropped. Returns the left columns with ``geom``
     replaced; the box columns are dropped.
 
-    A left row whose box meets more than ``hot_partners`` right rows (a long river
-    across a district, say) would put its whole neighbourhood into one union and one
-    difference. Such hot rows are cut into grid pieces (:func:`split_large`); each
-    piece finds its own partners and is resolved on its own, and the pieces of a row
-    are unioned back together at the end. Other rows take the direct path.
+    Each partner is cut to the row's box as soon as it is read, so a long river is
+    never copied whole to the rows along it, and the cut partners are unioned as a tree.
     """
     keys = list(keys or [])
     lb = _boxed(left, geom).where(F.col(geom).isNotNull())
     rb = lb if right is left else _boxed(right, geom).where(F.col(geom).isNotNull())
     if cell is None:
         cell = choose_cell_size(lb, rb)
-    out_cols = [c for c in left.columns if c not in BOX]
-    rgeo = rb.select(*keys, F.col(right_id).alias("r_id"), F.col(geom).alias("_rg"))
-    pairs = materialize(box_pairs(lb, rb, keys=keys, left_id=left_id, right_id=right_id, cell=cell, extra=extra, carry=carry))
-    hot = (
-        pairs.groupBy(*keys, "l_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > hot_partners)
-        .select(*keys, F.col("l_id").alias(left_id))
-    )
-    if hot.isEmpty():
-        return _subtract_collected(lb, left_id, pairs, rgeo, keys, geom).select(*out_cols)
-    cold_rows = lb.join(hot, [*keys, left_id], "left_anti")
-    cold_pairs = pairs.join(hot.withColumnRenamed(left_id, "l_id"), [*keys, "l_id"], "left_anti")
-    cold = _subtract_collected(cold_rows, left_id, cold_pairs, rgeo, keys, geom).select(*out_cols)
-
-    pieces = split_large(lb.join(hot, [*keys, left_id], "left_semi"), float(cell) * SPLIT_FACTOR, geom)
-    pieces = materialize(pieces.withColumn("_lid", F.struct(F.col(left_id).alias("i"), F.col("_part").alias("p"))))
-    piece_pairs = box_pairs(pieces, rb, keys=keys, left_id="_lid", right_id=right_id, cell=cell, extra=extra, carry=_with(carry, left_id))
-    done = materialize(_subtract_unions(pieces, "_lid", piece_pairs, rgeo, keys, geom))
-    whole = done.where(F.col("_part") == 0).select(*out_cols)
-    parts = done.where(F.col("_part") != 0)
-    regrouped = union_by_key(parts.select(*keys, left_id, geom), [*keys, left_id], geom)
-    attrs = lb.join(parts.select(*keys, left_id).distinct(), [*keys, left_id], "left_semi").drop(geom, *BOX)
-    rebuilt = attrs.join(regrouped, [*keys, left_id]).where(~geo.is_empty(geom)).select(*out_cols)
-    return cold.unionByName(whole).unionByName(rebuilt)
-
-
-def _with(carry: list[str] | None, col: str) -> list[str]:
-    c = list(carry or [])
-    return c if col in c else [*c, col]
+    box = [f"l_{b}" for b in BOX]
+    pairs = box_pairs(lb, rb, keys=keys, left_id=left_id, right_id=right_id, cell=cell, extra=extra, carry=carry, keep=box)
+    partners = rb.select(*keys, F.col(right_id).alias("r_id"), F.col(geom).alias("_rg"))
+    cut = pairs.join(partners, [*keys, "r_id"]).select(*keys, F.col("l_id").alias(left_id), geo.clip_box("_rg", *box).alias("_cut"))
+    unions = union_by_key(cut, [*keys, left_id], "_cut")
+    rest = F.when(F.col("_cut").isNull(), geo.polygonal(geom)).otherwise(geo.polygonal(geo.difference(geom, "_cut")))
+    out = lb.join(unions, [*keys, left_id], "left").withColumn(geom, rest)
+    return out.where(~geo.is_empty(geom)).select(*[c for c in left.columns if c not in BOX])
 
 
 def resolve_by_priority(

@@ -101,6 +101,7 @@ def box_pairs(
     cell: float,
     extra=None,
     carry: list[str] | None = None,
+    keep: list[str] | None = None,
 ) -> DataFrame:
     """All pairs whose closed boxes meet, with equal ``keys``.
 
@@ -108,7 +109,8 @@ def box_pairs(
     xmin..ymax``. Rows with a NULL box take no part. ``extra`` is an optional
     condition over the columns ``l_*`` and ``r_*`` (for example an id order);
     ``carry`` names further columns of both sides that it may use.
-    Returns ``keys, left_id (as l_id), right_id (as r_id)``.
+    Returns ``keys, left_id (as l_id), right_id (as r_id)`` and the ``l_*`` and ``r_*``
+    columns named in ``keep``.
 
     The grid has levels: cell side ``cell * 2**L``. Each long box sits at the level
     where it covers at most 2 by 2 cells, and every box is also listed in the
@@ -161,7 +163,7 @@ def box_pairs(
     cond2 = at_level & overlap & owner
     if extra is not None:
         cond2 = cond2 & extra
-    return joined.where(cond2).select(*[F.col(f"l_{k}").alias(k) for k in keys], "l_id", "r_id")
+    return joined.where(cond2).select(*[F.col(f"l_{k}").alias(k) for k in keys], "l_id", "r_id", *(keep or []))
 
 
 def intersecting_pairs(

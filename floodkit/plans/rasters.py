@@ -426,16 +426,16 @@ def chunk_of(ix: str = "ix", iy: str = "iy", size: int = CHUNK) -> list:
 def update_window(spark: SparkSession, root: str) -> DataFrame:
     """The full patched mosaic: base cells everywhere, patch windows merged by maximum.
 
-    The base mosaic is stored by lattice chunk; then only the chunks a patch window
-    touches are recomputed and replaced (dynamic partition overwrite). Patches apply
-    in path order, each merging by maximum into the previous result, which is the
-    maximum over the base and every patch covering the cell.
+    The base mosaic is stored by lattice chunk once; a later run keeps it. Only the
+    chunks a patch window touches are recomputed and replaced (dynamic partition
+    overwrite). Patches merge by maximum, so applying one again changes nothing. Where
+    the base rasters themselves change, name a new output folder.
     """
     prepare(spark)
     store = output_dir(spark, "patched_mosaic", root)
-    base = mosaic_rows(spark, root).select("ix", "iy", "depth").select("ix", "iy", "depth", *chunk_of())
-    write_dataset(base, store, ["chunk_x", "chunk_y"])
-    stored = read_dataset(spark, store, base)
+    if not path_exists(spark, f"{store}/_SUCCESS"):
+        write_dataset(mosaic_rows(spark, root).select("ix", "iy", "depth", *chunk_of()), store, ["chunk_x", "chunk_y"])
+    stored = spark.read.schema("ix bigint, iy bigint, depth float, chunk_x bigint, chunk_y bigint").parquet(store)
     patch = patch_cells(spark, root).select("ix", "iy", "depth", *chunk_of())
     touched = patch.select("chunk_x", "chunk_y").distinct()
     merged = (
@@ -449,7 +449,7 @@ def update_window(spark: SparkSession, root: str) -> DataFrame:
     # The replaced chunks are read from the store, so stage them before overwriting it.
     write_dataset(merged, staged, ["chunk_x", "chunk_y"])
     write_dataset(read_dataset(spark, staged, merged), store, ["chunk_x", "chunk_y"], dynamic=True)
-    return read_dataset(spark, store, base).select("ix", "iy", "depth")
+    return read_dataset(spark, store, merged).select("ix", "iy", "depth")
 
 
 def depth_mosaic(spark: SparkSession, root: str, collection: str = "pgra_l") -> DataFrame:

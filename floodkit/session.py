@@ -37,9 +37,7 @@ GEO_FUNCTIONS: dict[str, tuple[str, T.DataType]] = {
     "geo_polygon_parts": ("PolygonParts", T.ArrayType(T.BinaryType())),
     "geo_intersects": ("Intersects", T.BooleanType()),
     "geo_intersection": ("Intersection", T.BinaryType()),
-    "geo_intersection_all": ("IntersectionAll", T.BinaryType()),
     "geo_difference": ("Difference", T.BinaryType()),
-    "geo_difference_all": ("DifferenceAll", T.BinaryType()),
     "geo_union_all": ("UnionAll", T.BinaryType()),
     "geo_union_any": ("UnionAny", T.BinaryType()),
     "geo_clip_box": ("ClipBox", T.BinaryType()),
@@ -47,7 +45,6 @@ GEO_FUNCTIONS: dict[str, tuple[str, T.DataType]] = {
     "geo_covers_point": ("CoversPoint", T.BooleanType()),
     "geo_from_wkt": ("FromWkt", T.BinaryType()),
     "geo_to_wkt": ("ToWkt", T.StringType()),
-    "geo_make_box": ("MakeBox", T.BinaryType()),
     "geo_transform_xy": ("TransformXY", T.ArrayType(T.DoubleType())),
     "geo_transform": ("Transform", T.BinaryType()),
 }

@@ -83,18 +83,21 @@ def test_priority_resolution_laws(gs):
     assert 1001 not in {r.fid for r in kept.select("fid").collect()}
 
 
-def test_priority_split_path_matches_direct_path(gs):
-    rows = [(i, 10.0 + i % 3, box(i * 0.5, 0, i * 0.5 + 3, 3)) for i in range(40)]
-    rows.append((500, 100.0, box(-1, -1, 30, 5)))
-    df = wkt_rows(gs, rows, "fid long, rp double, wkt string")
-    before = (F.col("r_rp") < F.col("l_rp")) | ((F.col("r_rp") == F.col("l_rp")) & (F.col("r_fid") < F.col("l_fid")))
-    a = subtract_partners(df, df, extra=before, carry=["rp", "fid"], cell=1.0, hot_partners=5)
-    b = subtract_partners(df, df, extra=before, carry=["rp", "fid"], cell=1.0, hot_partners=10_000)
-    ga = {r.fid: r.a for r in a.select("fid", geo.area("geometry").alias("a")).collect()}
-    gb = {r.fid: r.a for r in b.select("fid", geo.area("geometry").alias("a")).collect()}
-    assert ga.keys() == gb.keys()
-    for k in ga:
-        assert ga[k] == pytest.approx(gb[k], abs=1e-9)
+def test_far_partners_leave_the_geometry_alone(gs):
+    row = wkt_rows(gs, [(1, "POLYGON((0 0, 100 0, 0 100, 0 0))")], "fid long, wkt string")
+    near = [(10 + i, box(i * 9 + 1, -1, i * 9 + 5, 3)) for i in range(10)]
+    far = [(100 + i, box(60 + i % 20 * 2, 60 + i // 20 * 2, 61 + i % 20 * 2, 61 + i // 20 * 2)) for i in range(400)]
+    few, many = (subtract_partners(row, wkt_rows(gs, p, "fid long, wkt string"), cell=4.0) for p in (near, near + far))
+    shape = lambda d: d.select(geo.num_points("geometry"), geo.area("geometry")).first()
+    assert shape(few) == shape(many) and shape(many)[1] == pytest.approx(5000 - 10 * 4 * 3)
+
+
+def test_touching_edge_is_one_line_at_any_grid(gs):
+    zone = wkt_rows(gs, [(1, box(10, 1, 20, 9))], "fid long, wkt string")
+    mask = wkt_rows(gs, [("m", box(0, 0, 10, 30))], "adb string, wkt string")
+    for grid in (3.0, 100.0):
+        r = clip_to_masks(zone, mask, mask_key="adb", grid=grid).select(geo.geom_type("geometry")).collect()
+        assert [x[0] for x in r] == ["LineString"]
 
 
 def test_components_resolve_a_long_chain(gs):
