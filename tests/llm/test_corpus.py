@@ -57,6 +57,22 @@ def test_sketches_estimate_containment(spark):
     assert r[2].ab < 0.01 and r[3].ab == 1 and r[4].ab == 0
 
 
+def test_short_texts_are_told_apart_and_found_again(spark):
+    rows = [(prose(n), prose(n + 1)) for n in range(3, 11)]
+    d = spark.createDataFrame(rows, "a string, b string").select("a", "b", F.concat_ws(" ", "a", "b").alias("c"))
+    d = d.select(*[fingerprints.sketch(F.col(c)).alias(c) for c in "abc"])
+    for (a, _), r in zip(rows, d.select("a", fingerprints.containment(F.col("a"), F.col("b")).alias("ab"), fingerprints.containment(F.col("a"), F.col("c")).alias("ac")).collect()):
+        n = len(a.split())
+        assert len(r.a) == max(1, n - 4) and r.ab == 0 and (n < 5 or r.ac in (1, None)) and (n > 7 or r.ac is not None)
+
+
+def test_merged_sketches_equal_the_sketch_of_all(spark):
+    a, b = prose(300), prose(7)
+    d = spark.createDataFrame([(a, b)], "a string, b string").select(*[fingerprints.sketch(F.col(c)).alias(c) for c in "ab"])
+    r = d.select("a", "b", fingerprints.merged(F.col("a"), F.col("b")).alias("m")).first()
+    assert r.m == sorted({*r.a, *(x for x in r.b if x < -(2**62))})
+
+
 def test_quality_counts_match_plain_python(docs, none):
     got = quality_rules.judged(docs).join(docs.select("doc_id", "text").distinct(), "doc_id").where(F.hash("text") == F.col("text_key")).collect()
     assert quality_rules.judged(docs).count() == docs.count() and quality_rules.judged(none).count() == 0
