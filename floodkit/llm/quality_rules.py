@@ -124,14 +124,17 @@ def judged(docs: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
 
     ``base_failed``: fewer than 20 words, or over 30 % of the words repeated. ``kept``:
     neither that nor an outlier. A source with under ``min_group`` documents in a
-    language takes the limits of the whole language; a language with fewer has none.
+    language takes the limits of the whole language; a language with fewer takes those
+    of all documents, however few they are.
     Null languages and sources are groups of their own. Empty tables give no rows.
     """
     rows = stored(measures(docs))
     fine = stored(quantile_sketch(rows, ["lang", "source"], list(RATIOS)))
     wide = fine.groupBy("lang", "ratio", "bin").agg(F.sum("n").alias("n"))
+    whole = upper_limits(fine.groupBy("ratio", "bin").agg(F.sum("n").alias("n")), []).first()
     fine, wide = upper_limits(fine, ["lang", "source"]).alias("f"), upper_limits(wide, ["lang"]).alias("l")
-    pick = lambda r: F.when(F.col("f.group_rows") >= min_group, F.col(f"f.max_{r}")).when(F.col("l.group_rows") >= min_group, F.col(f"l.max_{r}"))
+    own = lambda r: F.when(F.col("f.group_rows") >= min_group, F.col(f"f.max_{r}")).when(F.col("l.group_rows") >= min_group, F.col(f"l.max_{r}"))
+    pick = lambda r: own(r).otherwise(F.lit(whole[f"max_{r}"]))
     limits = fine.join(wide, F.col("f.lang").eqNullSafe(F.col("l.lang"))).select("f.lang", "f.source", *[pick(r).alias(f"max_{r}") for r in RATIOS]).alias("m")
     rows = rows.alias("d").join(limits, F.col("d.lang").eqNullSafe(F.col("m.lang")) & F.col("d.source").eqNullSafe(F.col("m.source")), "left")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))

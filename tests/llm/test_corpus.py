@@ -92,6 +92,13 @@ def test_outliers_are_judged_by_their_own_group(spark):
     assert not kept.pop(999) and all(kept.values())
 
 
+def test_outliers_of_rare_languages_are_rejected(spark):
+    rows = [(i, prose(60), f"l{i % 20}", f"s{i % 3}", 0, "", 0) for i in range(100)]
+    rows.append((999, prose(60).replace(" ", " $ "), "l1", "s1", 0, "", 0))
+    kept = {r.doc_id: r.kept for r in quality_rules.judged(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert not kept.pop(999) and all(kept.values())
+
+
 def test_fingerprints_link_within_the_radius(docs, none):
     rows = simhash.near_duplicates(docs).collect()
     assert len(rows) == docs.count() and simhash.near_duplicates(none).count() == 0
