@@ -63,15 +63,15 @@ gfdl-no-invariants | 84 | no invariant sections | with no invariant sections no
 
 PERMISSIVE_RULES = """
 apache-1.0 | 80 | apache license | apache license version 1 0
-apache-1.1 | 80 | apache license | apache (software )?license version 1 1
+apache-1.1 | 80 | apache | apache (software )?license version 1 1
 apache-2.0 | 80 | apache license | apache license (version |v)?2( 0)?
 apache-2.0 | 90 | you may not use this file except in compliance | licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license
 apache-2.0 | 75 | apache 2 0 | apache 2 0
 apache-1.1 | 75 | apache software license | apache software license
 apache-2.0 | 85 | www apache org licenses | (http |https )?www apache org licenses license 2 0( txt| html)?
-llvm-exception | 88 | llvm exception | (apache 2 0 with )?llvm exceptions?
+llvm-exception | 88 | llvm | (apache 2 0 with )?llvm exceptions?
 mit | 90 | permission is hereby granted free of charge | permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files
-mit | 70 | under the mit | (licensed|released|distributed|available) under the (terms of the )?mit( license| licence)?
+mit | 70 | the mit | (licensed|released|distributed|available) under the (terms of the )?mit( license| licence)?
 mit | 65 | mit licence | mit licence
 mit | 70 | opensource org licenses mit | opensource org licenses mit( license)?( php)?
 mit-0 | 75 | mit no attribution | mit no attribution( license)?
@@ -194,7 +194,7 @@ commons-clause | 80 | commons clause | commons clause( license condition)?( vers
 polyform-noncommercial | 80 | polyform noncommercial | polyform noncommercial license( 1 0 0)?
 polyform-small-business | 80 | polyform small business | polyform small business license( 1 0 0)?
 openrail | 75 | openrail | (creativeml |bigscience )?openrail( m)?( license)?
-rail | 75 | responsible ai license | responsible ai licenses?
+rail | 75 | responsible ai | responsible ai licenses?
 shareware | 50 | shareware | this (software|program) is shareware
 freeware | 50 | freeware | this (software|program) is freeware
 proprietary | 70 | proprietary and confidential | (this [^ ]+ is )?proprietary and confidential

@@ -176,9 +176,38 @@ def test_license_places_and_overlaps(spark):
     assert r[1].labels == "cc-by,cc-by-nc-4.0,gpl,gpl-3.0" and r[4].labels == "mit" and r[3].n_words == 0 and r[2].score == 0
 
 
-def test_every_license_rule_finds_its_keyword():
+def wordings(parts) -> list[str]:
+    """Texts that a parsed pattern matches: all alternatives, with and without each optional part."""
+    out = [""]
+    for op, arg in parts:
+        match str(op):
+            case "LITERAL":
+                found = [chr(arg)]
+            case "NOT_LITERAL":
+                found = ["x"]
+            case "IN":
+                found = [chr(x) for _, x in arg]
+            case "SUBPATTERN":
+                found = wordings(arg[3])
+            case "BRANCH":
+                found = [w for p in arg[1] for w in wordings(p)]
+            case "MAX_REPEAT":
+                found = [w * n for n in (arg[0], arg[0] + 1) for w in wordings(arg[2])]
+        out = [a + b for a in out for b in dict.fromkeys(found)]
+    return out
+
+
+def test_every_license_wording_contains_its_keyword():
     for _, priority, keyword, pattern in base_rules() + more_rules():
-        assert 0 < priority < 100 and re.compile(pattern) and keyword
+        found = wordings(re._parser.parse(pattern))
+        assert 0 < priority < 100 and keyword and all(re.fullmatch(pattern, w) for w in found)
+        assert [w for w in found if f" {keyword} " not in f" {w} "] == []
+
+
+def test_license_plurals_and_short_forms_are_found(spark):
+    texts = ["Apache License v2.0 with LLVM Exceptions", "see Responsible AI Licenses", "released under the terms of the MIT."]
+    r = licenses.scanned(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [x.labels for x in r] == ["apache,apache-2.0,llvm-exception", "rail", "mit"]
 
 
 def test_warc_round_trip(spark, tmp_path):
