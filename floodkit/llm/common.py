@@ -57,7 +57,7 @@ def row_keys(doc_id: Column, text: Column) -> list[Column]:
     """
     return [
         F.coalesce(doc_id.cast("long"), F.lit(2**63 - 1)).alias("doc_key"),
-        F.hash(text).alias("text_key"),
+        F.xxhash64(text).alias("text_key"),
     ]
 
 

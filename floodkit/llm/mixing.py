@@ -71,8 +71,8 @@ def targets(sources: DataFrame, cap: float = CAP) -> DataFrame:
 
 def _settle(units: Column) -> Column:
     """Fold an array of ``(size, doc_key, text_key, p, u)`` pairwise; returns settled units and one open."""
-    unit = "struct<size:bigint,doc_key:bigint,text_key:int,p:double,u:double>"
-    done = "array<struct<doc_key:bigint,text_key:int,extra:int>>"
+    unit = "struct<size:bigint,doc_key:bigint,text_key:bigint,p:double,u:double>"
+    done = "array<struct<doc_key:bigint,text_key:bigint,extra:int>>"
     start = F.struct(units[0].cast(unit).alias("open"), F.array().cast(done).alias("done"))
 
     def meet(state: Column, b: Column) -> Column:

@@ -81,7 +81,7 @@ def run_hashes(text: str, run: int = RUN) -> tuple[np.ndarray, np.ndarray]:
 def _keys(docs: DataFrame) -> list[Column]:
     """Order by id; rows without one come last, each text a document of its own."""
     late = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(2**62)
-    return [F.coalesce(F.col("doc_id").cast("long"), late).alias("doc_key"), F.hash("text").alias("text_key")]
+    return [F.coalesce(F.col("doc_id").cast("long"), late).alias("doc_key"), F.xxhash64("text").alias("text_key")]
 
 
 def spans(docs: DataFrame, run: int = RUN) -> DataFrame:
@@ -104,7 +104,7 @@ def spans(docs: DataFrame, run: int = RUN) -> DataFrame:
                 row = np.repeat(np.arange(len(part)), n)
                 yield out.assign(again=pd.DataFrame({"row": row, "h": out["h"]}).duplicated().to_numpy())
 
-    return docs.select(*_keys(docs), "text").mapInPandas(hashed, "h long, doc_key long, text_key int, at int, again boolean")
+    return docs.select(*_keys(docs), "text").mapInPandas(hashed, "h long, doc_key long, text_key long, at int, again boolean")
 
 
 def repeated_runs(docs: DataFrame, run: int = RUN) -> DataFrame:

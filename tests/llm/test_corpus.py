@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from floodkit.llm import fingerprints, licenses, mixing, packing, quality_classifier, quality_rules, simhash, substring_dedup, token_counts, warc
+from floodkit.llm.common import row_keys
 from floodkit.llm.license_rules import base_rules, more_rules
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, doc_key string, kept int"
@@ -74,7 +75,7 @@ def test_merged_sketches_equal_the_sketch_of_all(spark):
 
 
 def test_quality_counts_match_plain_python(docs, none):
-    got = quality_rules.judged(docs).join(docs.select("doc_id", "text").distinct(), "doc_id").where(F.hash("text") == F.col("text_key")).collect()
+    got = quality_rules.judged(docs).join(docs.select("doc_id", "text").distinct(), "doc_id").where(F.xxhash64("text") == F.col("text_key")).collect()
     assert quality_rules.judged(docs).count() == docs.count() and quality_rules.judged(none).count() == 0
     for r in got:
         w = split(r.text)
@@ -99,6 +100,13 @@ def test_outliers_of_rare_languages_are_rejected(spark):
     assert not kept.pop(999) and all(kept.values())
 
 
+def test_texts_without_ids_stay_apart(spark):
+    # These two texts have the same 32-bit hash.
+    d = spark.createDataFrame([(None, "text 30965"), (None, "text 390187")], "doc_id long, text string")
+    assert d.where(F.hash("text") == -1477504865).count() == 2
+    assert d.select(*row_keys(F.col("doc_id"), F.col("text"))).distinct().count() == 2
+
+
 def test_fingerprints_link_within_the_radius(docs, none):
     rows = simhash.near_duplicates(docs).collect()
     assert len(rows) == docs.count() and simhash.near_duplicates(none).count() == 0
