@@ -22,7 +22,7 @@ SYMBOLS = "[#*$%&|<>]"
 CAPITALS = "[A-Z]"
 
 # Ratio -> slack: how far above the upper quartile a value may always lie.
-RATIOS = {"symbol_ratio": 0.05, "capital_ratio": 0.15, "repeat_ratio": 0.3, "dup_line_ratio": 0.5}
+RATIOS = {"symbol_ratio": 0.05, "capital_ratio": 0.15, "repeat_ratio": 0.24, "dup_line_ratio": 0.5}
 SPREAD = 6.0
 MIN_GROUP = 200
 GROWTH = 1.05

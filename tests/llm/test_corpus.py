@@ -100,6 +100,13 @@ def test_outliers_of_rare_languages_are_rejected(spark):
     assert not kept.pop(999) and all(kept.values())
 
 
+def test_unusual_repeats_are_outliers(spark):
+    again = prose(14)
+    rows = [(i, prose(60), "en", "s", 0, "", 0) for i in range(50)] + [(999, f"{prose(36)} {again} {prose(36)} {again}", "en", "s", 0, "", 0)]
+    r = {r.doc_id: r for r in quality_rules.judged(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert not r[999].base_failed and not r.pop(999).kept and all(x.kept for x in r.values())
+
+
 def test_texts_without_ids_stay_apart(spark):
     # These two texts have the same 32-bit hash.
     d = spark.createDataFrame([(None, "text 30965"), (None, "text 390187")], "doc_id long, text string")
