@@ -68,3 +68,20 @@ def rows_with(docs: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataF
     """
     rows = docs.select(F.struct("*").alias("row"), *row_keys(F.col("doc_id"), F.col("text")))
     return rows.join(keys, ["doc_key", "text_key"], how)
+
+
+def crowd_parts(left: DataFrame, right: DataFrame, key: str, spread: Column, crowd: int = 50_000) -> tuple[DataFrame, DataFrame]:
+    """``left`` and ``right`` with a column ``part``, ready to be joined on ``key`` and ``part``.
+
+    A value of ``key`` that more than ``crowd`` rows of ``left`` share would bring them all
+    to one task. They are dealt over parts by the hash of ``spread``, and each part gets
+    the value's rows of ``right``. At most a thousand values can count as crowded, whatever
+    the size of the input, so their list is broadcast. Both tables are read more than once.
+    """
+    crowd = max(crowd, left.count() // 1000)
+    crowded = left.groupBy(key).count().where(F.col("count") > crowd)
+    crowded = F.broadcast(stored(crowded.select(key, F.ceil(F.col("count") / crowd).cast("int").alias("parts"))))
+    parts = F.coalesce("parts", F.lit(1))
+    left = left.join(crowded, key, "left").withColumn("part", F.pmod(F.xxhash64(spread), parts).cast("int")).drop("parts")
+    right = right.join(crowded, key, "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("parts")
+    return left, right
