@@ -9,11 +9,10 @@ batch, the matches so far give the posterior distribution of the similarity, and
 dropped as soon as it would reach the threshold with less than the chosen miss
 probability. What survives is verified on the full sets.
 
-Candidates are taken in two steps, so that a group of many copies never turns into all of
-its pairs. First, each set is compared with the first of its bucket, which joins most groups
-whole. In buckets that still hold several groups, each set then names its most similar
-partners from other groups. Sets with more possible partners than that name more
-in the next pass, until none is left out.
+Candidates are taken in two steps, so that a group of many copies never turns into rows for all
+of its pairs. First, each set is compared with the first of its bucket, which joins most
+groups whole. Buckets that still hold several groups are then compared inside tasks, each
+pair in one bucket only and never within a group, and give only the links that join groups.
 """
 
 from __future__ import annotations
@@ -38,9 +37,8 @@ PERCENT = 85
 BANDS, ROWS = 36, 7
 BATCH = 36
 MISS = 1e-5
-# Sets of one bucket compared in one piece; larger buckets are cut into parts.
-BLOCK = 2048
-PARTNERS = 4
+# Shingles of one bucket compared in one piece; larger buckets are cut into parts.
+BLOCK = 500_000
 _RANDOM = np.random.default_rng(20)
 _FACTORS = _RANDOM.integers(0, 2**31, BANDS * ROWS, dtype=np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
 _BAND_FACTORS = _RANDOM.integers(0, 2**63, (BANDS, ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -176,39 +174,54 @@ def _shared_buckets(sets: DataFrame) -> DataFrame:
     return dealt.join(shared.select("bucket", "first"), "bucket")
 
 
-def _best_partners(members: DataFrame, partners: int, percent: int, miss: float) -> DataFrame:
-    """``src, dst, more``: for each set, its most similar partners from other groups of its buckets.
+def _shared_shingles(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """How many values of the sorted set ``one`` each of the ``others`` holds."""
+    values = np.concatenate(others)
+    at = np.minimum(np.searchsorted(one, values), len(one) - 1)
+    return np.add.reduceat(one[at] == values, np.cumsum([0, *map(len, others[:-1])]), dtype=np.int64)
 
-    ``members`` has ``bucket, id, signature, group``. ``more`` tells that ``src`` has further
-    possible partners.
+
+def _joining_links(members: DataFrame, percent: int, miss: float) -> DataFrame:
+    """``src, dst``: links between sets of different groups in the same bucket, enough to join the groups.
+
+    ``members`` has ``bucket, id, group, signature, bands, shingles``.
     """
-    size = members.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+    size = members.groupBy("bucket").agg(F.ceil(F.sum(F.size("shingles")) / BLOCK).cast("int").alias("parts"))
     d = members.join(size, "bucket").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
     d = d.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    d = d.select("bucket", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q"), "part", "id", "signature", "group")
+    d = d.select("bucket", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q"), "part", "id", "group", "signature", "bands", "shingles")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["bucket", "p", "q", "id"])
         block = rows[["bucket", "p", "q"]].to_numpy()
         cuts = np.flatnonzero((block[1:] != block[:-1]).any(axis=1)) + 1
-        ids, group, part = (rows[c].to_numpy() for c in ("id", "group", "part"))
+        ids, group, part, sets = (rows[c].to_numpy() for c in ("id", "group", "part", "shingles"))
+        group = group.copy()
+        bands = np.stack(rows["bands"])
         signs = np.frombuffer(b"".join(rows["signature"]), dtype=np.uint8).reshape(len(rows), -1)
         found = []
         for start, end in zip([0, *cuts], [*cuts, len(rows)]):
-            p, q = block[start, 1:]
-            for i in range(start, end):
-                # Each set against all of the other part, or of its own where the parts are the same.
-                others = np.flatnonzero((group[start:end] != group[i]) & ((part[start:end] != part[i]) | (p == q))) + start
+            bucket, p, q = block[start]
+            for i in range(start, end - 1):
+                # Each set against the later ones of the other part, or of its own where the parts are the same.
+                others = np.flatnonzero((group[i + 1 : end] != group[i]) & ((part[i + 1 : end] != part[i]) | (p == q))) + i + 1
+                others = others[similar(np.broadcast_to(signs[i], (len(others), signs.shape[1])), signs[others], percent, miss)[0]]
+                # A pair that shares several buckets is left to the smallest.
+                shared = np.where(bands[others] == bands[i], bands[i], np.iinfo(np.int64).max)
+                others = others[shared.min(axis=1) == bucket]
                 if not len(others):
                     continue
-                alive, matches = similar(np.broadcast_to(signs[i], (len(others), signs.shape[1])), signs[others], percent, miss)
-                best = alive[np.argsort(-matches, kind="stable")[:partners]]
-                found += [(ids[i], j, len(alive) > partners) for j in ids[others[best]]]
-        return pd.DataFrame(found, columns=["src", "dst", "more"])
+                both = _shared_shingles(sets[i], [sets[j] for j in others])
+                union = len(sets[i]) + np.array([len(sets[j]) for j in others]) - both
+                for j in others[100 * both >= percent * union]:
+                    if group[j] != group[i]:
+                        found.append((ids[i], ids[j]))
+                        group[start:end][group[start:end] == group[j]] = group[i]
+        return pd.DataFrame(found, columns=["src", "dst"])
 
-    # Many small blocks share a task's call; a call gets some twenty thousand rows.
-    calls = max(1, members.count() // 20_000)
-    return d.groupBy(F.pmod(F.xxhash64("bucket", "p", "q"), F.lit(calls))).applyInPandas(compare, "src long, dst long, more boolean")
+    # Many small blocks share a call, which gets about as many shingles as a large one.
+    calls = members.agg(F.ceil(F.sum(F.size("shingles")) / BLOCK)).first()[0] or 1
+    return d.groupBy(F.pmod(F.xxhash64("bucket", "p", "q"), F.lit(calls))).applyInPandas(compare, "src long, dst long")
 
 
 def links(docs: DataFrame, rows: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT, miss: float = MISS) -> DataFrame:
@@ -223,28 +236,18 @@ def links(docs: DataFrame, rows: DataFrame, shingle: int = SHINGLE, percent: int
 
     @F.pandas_udf("array<long>")
     def hashes(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingle_set(t, shingle).view(np.int64) for t in texts])
+        return pd.Series([np.sort(shingle_set(t, shingle).view(np.int64)) for t in texts])
 
     candidates = sets.join(buckets.select("id").distinct(), "id").select("id", "at.*")
     texts = docs.select(*row_keys(F.col("doc_id"), F.col("text")), "text").join(candidates, ["doc_key", "text_key"]).dropDuplicates(["id"])
     full = stored(texts.select("id", hashes("text").alias("shingles")))
 
     found = stored(_verified(stored(_surviving(stored(near), sets, percent, miss)), full, percent))
-    left, partners = buckets.select("bucket", "id").join(sets.select("id", "signature"), "id"), PARTNERS
-    while True:
-        groups = connected_components(found.select(F.explode(F.array("src", "dst")).alias("id")), found)
-        left = left.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
-        mixed = left.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-        left = stored(left.join(mixed.select("bucket"), "bucket"))
-        if left.isEmpty():
-            return found
-        named = stored(_best_partners(left, partners, percent, miss))
-        pairs = named.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
-        found = stored(found.unionAll(_verified(stored(pairs), full, percent)))
-        # A pair that neither side has named has further partners on both sides.
-        open_ends = named.where("more").select(F.col("src").alias("id")).distinct()
-        left = left.drop("group").join(open_ends, "id")
-        partners *= 8
+    groups = connected_components(found.select(F.explode(F.array("src", "dst")).alias("id")), found)
+    left = buckets.select("bucket", "id").join(groups, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
+    mixed = left.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    left = left.join(mixed.select("bucket"), "bucket").join(sets.select("id", "signature", "bands"), "id").join(full, "id")
+    return stored(found.unionAll(_joining_links(stored(left), percent, miss)))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT, miss: float = MISS) -> DataFrame:

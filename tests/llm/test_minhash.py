@@ -48,10 +48,9 @@ def grouped(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
     return {i: (len(sets[i]), root[i]) for i in texts}
 
 
-@pytest.mark.parametrize("block", [minhash.BLOCK, 5])
+@pytest.mark.parametrize("block", [minhash.BLOCK, 300])
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(minhash, "BLOCK", block)
-    monkeypatch.setattr(minhash, "PARTNERS", 1)
     texts = dict(enumerate(made_up_texts(300)))
     rows = [(i, t, 1, "clash", None) for i, t in texts.items()]
     got = minhash.near_duplicates(spark.createDataFrame(rows + rows[20:40], SCHEMA)).collect()
