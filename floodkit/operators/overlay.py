@@ -69,9 +69,13 @@ def resolve_by_priority(
     row_id: str = "fid",
     geom: str = "geometry",
     cell: float | None = None,
+    layer: str | None = None,
 ) -> DataFrame:
     """Give every piece of ground to the row that ranks first by ``(rank, row_id)``.
 
+    With ``layer``, rows with the same value of that column are known not to overlap, and
+    are not compared.
+
     Subtracting the trimmed earlier rows removes the same ground as subtracting the
     original earlier rows, so each row is simply its geometry minus the union of all
     rows (same ``keys``) ranked before it: one self-subtraction, no sequential loop.
@@ -79,9 +83,11 @@ def resolve_by_priority(
     r, i = f"r_{rank}", f"r_{row_id}"
     lr, li = f"l_{rank}", f"l_{row_id}"
     before = (F.col(r) < F.col(lr)) | ((F.col(r) == F.col(lr)) & (F.col(i) < F.col(li)))
-    return subtract_partners(
-        df, df, keys=keys, left_id=row_id, right_id=row_id, geom=geom, extra=before, carry=[rank, row_id], cell=cell
-    )
+    carry = [rank, row_id]
+    if layer is not None:
+        before &= F.col(f"l_{layer}") != F.col(f"r_{layer}")
+        carry.append(layer)
+    return subtract_partners(df, df, keys=keys, left_id=row_id, right_id=row_id, geom=geom, extra=before, carry=carry, cell=cell)
 
 
 def intersect_pairs(

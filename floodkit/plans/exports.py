@@ -15,14 +15,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floodkit.operators.batches import run_in_batches
 from floodkit.operators.raster import assemble_tiles, chunk_pixels, valid_pixels
-from floodkit.plans.rasters import CHUNK, TILE, check_tile_constraints
+from floodkit.plans.rasters import CHUNK, TILE, check_tile_constraints, plan_chunks
 from floodkit.session import checkpoint_dir, output_dir
 from floodkit.sources import layers as L
 from floodkit.sources.sinks import path_exists, read_dataset, write_dataset
 from floodkit.sources.tables import read_table
 
 NODATA = -9999.0
+# Chunks written before they are recorded as loaded.
+CHUNKS_AT_ONCE = 256
 
 
 def write_vector_layers(spark: SparkSession, root: str) -> DataFrame:
@@ -185,41 +188,50 @@ def load_tiles_to_database(
 
 
 def load_tiles_chunked(
-    spark: SparkSession, root: str, table: str = "depth_tiles_chunked", attempts: int = 3, chunk: int = CHUNK, tile: int = TILE
+    spark: SparkSession,
+    root: str,
+    table: str = "depth_tiles_chunked",
+    attempts: int = 3,
+    chunk: int = CHUNK,
+    tile: int = TILE,
+    batch: int = CHUNKS_AT_ONCE,
 ) -> DataFrame:
     """Load rasters chunk by chunk so an interrupted load resumes without duplicates.
 
-    Chunks already in the table are skipped (anti join on the loaded chunk ids);
-    the rest are written with dynamic partition overwrite keyed by file and chunk,
-    so a retried or repeated chunk replaces itself rather than appending twice.
-    Each load is attempted up to ``attempts`` times before the job fails; chunks
-    with no valid pixel are never loaded. The table holds the cells of every band with
-    nodata as -9999 and each tile's footprint; its files are sorted by footprint, so
-    their statistics serve as the index.
+    About ``batch`` chunks are written at a time and then noted as loaded. A run that is
+    stopped keeps all batches before; the next one reads and loads only the chunks not
+    loaded yet. A repeated chunk replaces itself rather than appending twice. Each batch is
+    attempted up to ``attempts`` times before the job fails; chunks with no valid pixel
+    load nothing. The table holds the cells of every band with nodata as -9999 and each
+    tile's footprint; its files are sorted by footprint, so their statistics serve as the
+    index.
     """
     checkpoint_dir(spark)
     f = read_table(spark, root, "raster_files")
-    p = chunk_pixels(valid_pixels(read_table(spark, root, "depth_blocks"), f), f, chunk)
-    tiles = banded(assemble_tiles(p, tile, keys=("file_id", "band", "chunk_id")), ["file_id", "chunk_id", "tx", "ty"])
-    tiles = with_chunk_footprints(tiles, f, chunk, tile)
     path = output_dir(spark, f"tables/{table}", root)
-    schema = tiles.schema
-    pending = tiles
-    if path_exists(spark, path):
-        loaded = spark.read.schema(schema).parquet(path).select("file_id", "chunk_id").distinct()
-        pending = tiles.join(loaded, ["file_id", "chunk_id"], "left_anti")
-    for attempt in range(1, attempts + 1):
-        try:
-            write_dataset(pending, path, ["file_id", "chunk_id"], dynamic=True, sort_by=["ymin", "xmin"])
-            break
-        except Exception as e:
-            if attempt == attempts:
-                raise RuntimeError("loading chunks failed after retries") from e
-            logging.getLogger(__name__).warning("loading chunks failed, attempt %d: %s", attempt, e)
-    back = spark.read.schema(schema).parquet(path)
+
+    def load(chunks: DataFrame) -> None:
+        blocks = blocks_under(read_table(spark, root, "depth_blocks"), f, chunks)
+        p = chunk_pixels(valid_pixels(blocks, f), f, chunk).join(chunks, ["file_id", "chunk_id"], "left_semi")
+        tiles = banded(assemble_tiles(p, tile, keys=("file_id", "band", "chunk_id")), ["file_id", "chunk_id", "tx", "ty"])
+        write_dataset(with_chunk_footprints(tiles, f, chunk, tile), path, ["file_id", "chunk_id"], dynamic=True, sort_by=["ymin", "xmin"])
+
+    run_in_batches(plan_chunks(spark, root, chunk), f"{path}_finished", ["file_id", "chunk_id"], load, batch, attempts)
+    back = spark.read.schema("file_id bigint, chunk_id bigint, tx bigint, ty bigint, n_valid int").parquet(path)
     return back.select("file_id", "chunk_id", "tx", "ty", "n_valid")
 
 
+def blocks_under(blocks: DataFrame, files: DataFrame, chunks: DataFrame) -> DataFrame:
+    """The ``blocks`` of the pixel columns that ``chunks`` (``file_id, col_off, w``) cover in each file."""
+    span = chunks.groupBy("file_id").agg(F.min("col_off").alias("left"), F.max(F.col("col_off") + F.col("w")).alias("right"))
+    ends = span.agg(F.min("file_id"), F.max("file_id")).first()
+    span = span.join(files.select("file_id", "block_size"), "file_id")
+    size = F.col("block_size")
+    # The range of files prunes the scan by the statistics of its row groups.
+    near = blocks.where(F.col("file_id").between(*ends)).join(span, "file_id")
+    return near.where((F.col("bx") * size < F.col("right")) & ((F.col("bx") + 1) * size > F.col("left"))).select(blocks.columns)
+
+
 def with_chunk_footprints(tiles: DataFrame, files: DataFrame, chunk: int, tile: int) -> DataFrame:
     """``tiles`` cut inside chunks, with the map extent of each, clipped to chunk and raster."""
     g = files.select("file_id", "srid", "x0", "y0", "res_x", "res_y", "width", "height")

@@ -240,7 +240,7 @@ def merge_by_lowest_rp(spark: SparkSession, root: str) -> DataFrame:
     """The class layers merged so every piece of ground keeps the lowest return period overall."""
     prepare(spark)
     per_class = write_and_read(class_layer_rows(spark, root), output_dir(spark, "merge_by_lowest_rp/classes", root), ["risk"])
-    merged = resolve_by_priority(boxed(per_class.drop("area")), keys=[])
+    merged = resolve_by_priority(boxed(per_class.drop("area")), keys=[], layer="risk")
     merged = merged.where(geo.is_polygonal("geometry"))
     rows = merged.select("fid", "risk", "rp", geo.area("geometry").alias("area"), "geometry")
     return write_and_read(rows, output_dir(spark, "merge_by_lowest_rp/merged", root))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floodkit.functions import geo
+from floodkit.operators.batches import run_in_batches
 from floodkit.operators.raster import (
     assemble_tiles,
     chunk_pixels,
@@ -35,6 +36,10 @@ SCENARIOS = ("pgra_l", "pgra_m", "pgra_h")
 PATCHES = "local_patch"
 CHUNK = 2000
 TILE = 128
+# Cells along the squares in which rasters near a patch are looked up.
+WINDOW_CHUNK = 500
+# Sources warped before they are recorded as finished.
+FILES_AT_ONCE = 64
 WARPED_ROOT = "/data/pgra27_3035"
 
 
@@ -293,10 +298,17 @@ def scenario_depth_summary(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ warping and mosaics
 
 
-def warped_sources(spark: SparkSession, root: str, collections: tuple[str, ...] = SCENARIOS, res: float = LATTICE_RES) -> DataFrame:
-    """Band 1 of every file of ``collections`` warped onto the lattice, with its path."""
+def warped_sources(
+    spark: SparkSession, root: str, collections: tuple[str, ...] = SCENARIOS, only: DataFrame | None = None, res: float = LATTICE_RES
+) -> DataFrame:
+    """Band 1 of every file of ``collections`` warped onto the lattice, with its path.
+
+    With ``only``, just the files whose ``file_id`` it lists are read.
+    """
     prepare(spark)
     f = _files(spark, root).where(F.col("collection").isin(*collections))
+    if only is not None:
+        f = f.join(only, "file_id", "left_semi")
     p = valid_pixels(_blocks(spark, root), f, band=1)
     w = warp_bilinear(p, f, res=res, target_srid=LATTICE_SRID)
     return w.join(f.select("file_id", "path"), "file_id")
@@ -390,8 +402,15 @@ def patch_windows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def patch_join(spark: SparkSession, root: str) -> DataFrame:
-    """Base mosaic and patch values side by side for every valid cell of every patch window."""
-    base = mosaic_rows(spark, root).select("ix", "iy", F.col("depth").alias("base"))
+    """Base mosaic and patch values side by side for every valid cell of every patch window.
+
+    Of the base, only the rasters that come near a window are warped.
+    """
+    prepare(spark)
+    chunks = source_chunks(spark, root, WINDOW_CHUNK)
+    near = chunks.where("kind = 'patch'").select("chunk_x", "chunk_y").distinct()
+    near = chunks.where("kind = 'base'").join(near, ["chunk_x", "chunk_y"], "left_semi").select("file_id").distinct()
+    base = mosaic_last(warped_sources(spark, root, ("pgra_l",), near)).select("ix", "iy", F.col("depth").alias("base"))
     win = patch_windows(spark, root)
     base_in = cells_in_windows(base, win.drop("width", "height"))
     patch = patch_cells(spark, root).select("file_id", "ix", "iy", F.col("depth").alias("patch"))
@@ -423,33 +442,77 @@ def chunk_of(ix: str = "ix", iy: str = "iy", size: int = CHUNK) -> list:
     return [F.floor(F.col(ix) / size).alias("chunk_x"), F.floor(F.col(iy) / size).alias("chunk_y")]
 
 
+def source_chunks(spark: SparkSession, root: str, size: int = CHUNK) -> DataFrame:
+    """The lattice chunks each source may have cells in, with what tells a new version of the source.
+
+    ``kind`` is ``base`` or ``patch``. The extent of a warped source is known from points
+    along its edges, so a few cells are added around it.
+    """
+    f = _files(spark, root).select("file_id", "path", "length", "modified_at")
+    around = 8
+    g = plan_target_grids(spark, root).join(_files(spark, root).where(F.col("collection") == "pgra_l").select("file_id"), "file_id")
+    left, top = F.floor(F.col("t_x0") / LATTICE_RES), F.floor(F.col("t_y0") / LATTICE_RES)
+    base = g.select(
+        "file_id",
+        F.lit("base").alias("kind"),
+        (left - around).alias("ix_min"),
+        (left + F.col("t_width") + around).alias("ix_max"),
+        (top - F.col("t_height") - around).alias("iy_min"),
+        (top + around).alias("iy_max"),
+    )
+    boxes = base.unionByName(patch_windows(spark, root).drop("width", "height").withColumn("kind", F.lit("patch")))
+    for axis in ("x", "y"):
+        first, last = (F.floor(F.col(f"i{axis}_{end}") / size) for end in ("min", "max"))
+        boxes = boxes.withColumn(f"chunk_{axis}", F.explode(F.sequence(first, last)))
+    return f.join(boxes, "file_id").select(*f.columns, "kind", "chunk_x", "chunk_y")
+
+
+def replace_chunks(cells: DataFrame, chunks: DataFrame, store: str) -> None:
+    """Write ``cells`` (``ix, iy, depth``) as the new content of ``chunks`` and leave other chunks alone.
+
+    A chunk left without cells gets one row of nulls, which replaces its old content.
+    """
+    rows = cells.select("ix", "iy", "depth", *chunk_of()).join(chunks, ["chunk_x", "chunk_y"], "left_semi")
+    marks = chunks.select(*[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in ("ix", "iy", "depth")], "chunk_x", "chunk_y")
+    write_dataset(rows.unionByName(marks), store, ["chunk_x", "chunk_y"], dynamic=True)
+
+
 def update_window(spark: SparkSession, root: str) -> DataFrame:
     """The full patched mosaic: base cells everywhere, patch windows merged by maximum.
 
-    The base mosaic is stored by lattice chunk once; a later run keeps it. Only the
-    chunks a patch window touches are recomputed and replaced (dynamic partition
-    overwrite). Patches merge by maximum, so applying one again changes nothing. Where
-    the base rasters themselves change, name a new output folder.
+    The base mosaic and the chunks that patches touch are stored apart, beside a listing of
+    the sources each chunk was made from. A later run compares the listing with the
+    current one and recomputes only those chunks where a raster was added, changed or
+    withdrawn, from the rasters that reach them.
     """
     prepare(spark)
-    store = output_dir(spark, "patched_mosaic", root)
-    if not path_exists(spark, f"{store}/_SUCCESS"):
-        write_dataset(mosaic_rows(spark, root).select("ix", "iy", "depth", *chunk_of()), store, ["chunk_x", "chunk_y"])
-    stored = spark.read.schema("ix bigint, iy bigint, depth float, chunk_x bigint, chunk_y bigint").parquet(store)
-    patch = patch_cells(spark, root).select("ix", "iy", "depth", *chunk_of())
-    touched = patch.select("chunk_x", "chunk_y").distinct()
-    merged = (
-        stored.join(touched, ["chunk_x", "chunk_y"], "left_semi")
-        .unionByName(patch)
-        .groupBy("ix", "iy", "chunk_x", "chunk_y")
-        .agg(F.max("depth").alias("depth"))
-        .select("ix", "iy", "depth", "chunk_x", "chunk_y")
-    )
-    staged = output_dir(spark, "patched_mosaic_staging", root)
-    # The replaced chunks are read from the store, so stage them before overwriting it.
-    write_dataset(merged, staged, ["chunk_x", "chunk_y"])
-    write_dataset(read_dataset(spark, staged, merged), store, ["chunk_x", "chunk_y"], dynamic=True)
-    return read_dataset(spark, store, merged).select("ix", "iy", "depth")
+    at = output_dir(spark, "patched_mosaic", root)
+    now = materialize(source_chunks(spark, root))
+    place = ["chunk_x", "chunk_y"]
+    changed = now
+    if path_exists(spark, f"{at}/sources"):
+        # Read before the listing is replaced.
+        before = materialize(read_dataset(spark, f"{at}/sources", now))
+        changed = now.exceptAll(before).unionByName(before.exceptAll(now))
+    changed = materialize(changed.select("kind", *place).distinct())
+    touched = now.where("kind = 'patch'").select(*place).distinct()
+    old_base = changed.where("kind = 'base'").select(*place)
+    old_patched = touched.join(changed.select(*place).distinct(), place, "left_semi")
+    if not old_base.isEmpty():
+        sources = now.where("kind = 'base'").join(old_base, place, "left_semi").select("file_id").distinct()
+        replace_chunks(mosaic_last(warped_sources(spark, root, ("pgra_l",), sources)), old_base, f"{at}/base")
+    like = "ix bigint, iy bigint, depth float, chunk_x bigint, chunk_y bigint"
+    base = spark.read.schema(like).parquet(f"{at}/base").where(F.col("ix").isNotNull())
+    if not old_patched.isEmpty():
+        below = base.join(old_patched, place, "left_semi").select("ix", "iy", "depth")
+        merged = below.unionByName(patch_cells(spark, root).select("ix", "iy", "depth")).groupBy("ix", "iy").agg(F.max("depth").alias("depth"))
+        replace_chunks(merged, old_patched, f"{at}/patched")
+    write_dataset(now, f"{at}/sources")
+    if touched.isEmpty():
+        return base.select("ix", "iy", "depth")
+    patched = spark.read.schema(like).parquet(f"{at}/patched").where(F.col("ix").isNotNull())
+    rows = base.join(touched, place, "left_anti").unionByName(patched.join(touched, place, "left_semi"))
+    return rows.select("ix", "iy", "depth")
 
 
 def depth_mosaic(spark: SparkSession, root: str, collection: str = "pgra_l") -> DataFrame:
@@ -502,29 +565,32 @@ def find_missing_outputs(spark: SparkSession, root: str, collection: str = "pgra
     return exp.join(done, "expected_path", "left_anti").select("file_id", "path", "expected_name")
 
 
-def resume_warp(spark: SparkSession, root: str, collection: str = "pgra_l", res: float = LATTICE_RES) -> DataFrame:
+def resume_warp(spark: SparkSession, root: str, collection: str = "pgra_l", res: float = LATTICE_RES, batch: int = FILES_AT_ONCE) -> DataFrame:
     """Warp only the sources with no output yet and report each one's valid cell count.
 
     A source counts as done when the delivered listing names its output, or when an
-    earlier run of this job recorded it; a rerun therefore warps nothing new, not even
-    sources without a valid cell.
-    Each output is written by Spark's commit protocol, so a failed write never
-    leaves a partial output under the final name.
+    earlier run of this job recorded it. About ``batch`` sources are written at a time and
+    then recorded, so a run that is stopped keeps what it has finished and the next
+    one warps only the rest. Each output is written by Spark's commit protocol, so a
+    failed write never leaves a partial output under the final name.
     """
     prepare(spark)
     store = output_dir(spark, f"resume_warp/{collection}", root)
     todo = find_missing_outputs(spark, root, collection, res)
-    cells = "ix bigint, iy bigint, depth float, file_id bigint"
-    finished = f"{store}_finished"
-    written = spark.read.schema("file_id bigint").parquet(finished) if path_exists(spark, finished) else None
-    fresh = materialize((todo if written is None else todo.join(written, "file_id", "left_anti")).select("file_id"))
-    f = _files(spark, root).join(fresh, "file_id", "left_semi")
-    p = valid_pixels(_blocks(spark, root), f, band=1)
-    w = warp_bilinear(p, f, res=res, target_srid=LATTICE_SRID)
-    write_dataset(w.select("ix", "iy", "depth", "file_id"), store, ["file_id"], dynamic=True)
-    fresh.coalesce(1).write.mode("append").parquet(finished)
-    done = spark.read.schema(cells).parquet(store)
-    counts = done.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_valid"))
+
+    def warp(sources: DataFrame) -> None:
+        f = _files(spark, root).join(sources.select("file_id"), "file_id", "left_semi")
+        ends = sources.agg(F.min("file_id"), F.max("file_id")).first()
+        p = valid_pixels(_blocks(spark, root).where(F.col("file_id").between(*ends)), f, band=1)
+        w = warp_bilinear(p, f, res=res, target_srid=LATTICE_SRID)
+        write_dataset(w.select("ix", "iy", "depth", "file_id"), store, ["file_id"], dynamic=True)
+
+    run_in_batches(todo.select("file_id"), f"{store}_finished", ["file_id"], warp, batch)
+    if path_exists(spark, store):
+        done = spark.read.schema("ix bigint, iy bigint, depth float, file_id bigint").parquet(store)
+        counts = done.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_valid"))
+    else:
+        counts = spark.createDataFrame([], "file_id bigint, n_valid bigint")
     return todo.join(counts, "file_id", "left").select(
         "file_id", F.col("expected_name").alias("out_name"), F.coalesce("n_valid", F.lit(0)).cast("bigint").alias("n_valid")
     )
