@@ -39,14 +39,16 @@ class WordTokenizer:
     token of a word with ``</w>``. A plain word shares its ids with its capitalised and
     punctuated forms, and new plain words are encoded many at a time. At most ``limit`` words
     are remembered: the first ones, which hold nearly all common words. Strings of
-    special tokens count as ordinary text.
+    special tokens get their own ids and part the text, as in the tokenizer itself.
     """
 
     def __init__(self, path: str, limit: int = 400_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        special = {token.content: i for i, token in self.tokenizer.get_added_tokens_decoder().items()}
+        self.special = {s: np.array([i], dtype="<u4").tobytes() for s, i in special.items()}
+        self.between = re.compile("|".join(f"({re.escape(s)})" for s in sorted(special, key=len, reverse=True)) or "(?!)")
         vocabulary = self.tokenizer.get_vocab()
         self.closes = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -82,6 +84,9 @@ class WordTokenizer:
 
     def ids(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers."""
+        if self.between.search(text):
+            parts = [p for p in self.between.split(text) if p]
+            return b"".join([self.special[p] if p in self.special else self.ids(p) for p in parts])
         if _SEPARATORS.search(text):
             return self._encode(text).tobytes()
         words = text.split()
