@@ -55,13 +55,13 @@ def containment(a: Column, b: Column, fraction: float = FRACTION) -> Column:
     """Estimated share of the first text's shingles found in the second, 0 to 1.
 
     Only hashes in the range that the second sketch covers are compared: all of it for a
-    short text, else up to the threshold or its last hash. Null if the first sketch has
-    none there, as can happen for a short text beside a long one: the sketches cannot
-    tell. Two empty sketches count as alike (1); an empty one and a filled one do not (0).
+    short text, else up to the threshold or its last hash. Where the first sketch has none
+    there, as can happen for a short text beside a long one, the first sketch holds its text
+    in full and none of the second's hashes, so the estimate is 0. Two empty sketches count as alike (1); an empty one and a filled one do not (0).
     """
     last = F.when(F.size(b) >= SMALLEST, F.greatest(F.get(b, F.size(b) - 1), _limit(fraction) - 1)).otherwise(F.lit(2**63 - 1))
     compared = let(last, lambda top: F.size(F.filter(a, lambda x: x <= top)))
-    shared = F.try_divide(F.size(F.array_intersect(a, b)), compared)
+    shared = F.coalesce(F.try_divide(F.size(F.array_intersect(a, b)), compared), F.lit(0.0))
     return F.when(F.size(a) > 0, shared).when(F.size(b) > 0, F.lit(0.0)).otherwise(F.lit(1.0)).cast("double")
 
 
