@@ -2,11 +2,12 @@
 
 Each source gets a target number of words, so each of its documents a number of
 copies: a whole part and a fraction. The fractions are rounded dependently. Two
-documents pair up and move probability between them at random until one of the two
-is settled; the other meets the next. Their sum never changes, so a source ends
-within one document of its target however many documents it has. Blocks of documents
-settle in parallel and leave one open document each; blocks of those follow, like a
-reduction tree.
+documents pair up and move expected words between them at random until one of the two
+is settled; the other meets the next. The words of both together never change, and only
+the last document of a source is drawn alone: a source misses its target by less than that
+document, which still is much where one document makes up most of the source. Blocks of
+documents settle in parallel and leave one open document each; blocks of those
+follow, like a reduction tree. Long documents settle first.
 """
 
 from __future__ import annotations
@@ -76,17 +77,20 @@ def _settle(units: Column) -> Column:
     start = F.struct(units[0].cast(unit).alias("open"), F.array().cast(done).alias("done"))
 
     def meet(state: Column, b: Column) -> Column:
+        # Sizes are kept negative, so that sorting puts long documents first.
         a = state["open"]
-        both = a["p"] + b["p"]
-        # Below one, the loser is left out; from one on, the winner is taken. The other goes on with the rest.
-        out_b = b["u"] * both < a["p"]
-        take_b = b["u"] * (2 - both) < 1 - a["p"]
-        settled_b = F.when(both < 1, out_b).otherwise(take_b)
-        rest = F.when(both < 1, both).otherwise(both - 1)
-        pick = lambda name: F.when(settled_b, a[name]).otherwise(b[name])
-        other = lambda name: F.when(settled_b, b[name]).otherwise(a[name])
-        now = F.struct(other("doc_key").alias("doc_key"), other("text_key").alias("text_key"), F.when(both < 1, 0).otherwise(1).alias("extra"))
-        left = F.struct(pick("size").alias("size"), pick("doc_key").alias("doc_key"), pick("text_key").alias("text_key"), rest.alias("p"), b["u"].alias("u"))
+        has_a, lacks_a = -a["size"] * a["p"], -a["size"] * (1 - a["p"])
+        has_b, lacks_b = -b["size"] * b["p"], -b["size"] * (1 - b["p"])
+        to_a, to_b = F.least(lacks_a, has_b), F.least(has_a, lacks_b)
+        # Each direction is the likelier the fewer words it moves, so no document's chance changes.
+        gains_a = b["u"] * (to_a + to_b) < to_b
+        settled_a = F.when(gains_a, lacks_a <= has_b).otherwise(has_a <= lacks_b)
+        rest_b = (has_b + F.when(gains_a, -lacks_a).otherwise(has_a)) / -b["size"]
+        rest_a = (has_a + F.when(gains_a, has_b).otherwise(-lacks_b)) / -a["size"]
+        done_with = lambda name: F.when(settled_a, a[name]).otherwise(b[name])
+        open_with = lambda name: F.when(settled_a, b[name]).otherwise(a[name])
+        now = F.struct(done_with("doc_key").alias("doc_key"), done_with("text_key").alias("text_key"), (settled_a == gains_a).cast("int").alias("extra"))
+        left = F.struct(*[open_with(n).alias(n) for n in ("size", "doc_key", "text_key")], F.when(settled_a, rest_b).otherwise(rest_a).alias("p"), b["u"].alias("u"))
         return F.struct(left.cast(unit).alias("open"), F.array_append(state["done"], now).cast(done).alias("done"))
 
     return F.aggregate(F.slice(units, 2, F.size(units)), start, meet)
@@ -95,9 +99,9 @@ def _settle(units: Column) -> Column:
 def rounded(units: DataFrame, group: list[str], fan_in: int = FAN_IN, seed: int = SEED) -> DataFrame:
     """``doc_key, text_key, extra`` (0 or 1) for ``units`` with columns ``group, size, doc_key, text_key, p``.
 
-    Per group the expected and the actual sum of ``extra`` differ by less than one.
-    Documents of like size meet first, so the sum of words hardly moves either. The
-    random numbers are hashes of the row and ``seed``: reruns agree.
+    ``extra`` is 1 with probability ``p``. Per group the expected and the actual sum of words
+    (``size * extra``) differ by less than one document. The random numbers are hashes of
+    the row and ``seed``: reruns agree.
     """
     # Number the blocks of each group from small documents to large, so that every level pairs like with like.
     units = units.withColumn("step", F.floor(4 * F.log2(F.col("size"))))
@@ -117,12 +121,14 @@ def rounded(units: DataFrame, group: list[str], fan_in: int = FAN_IN, seed: int
         folded = open_units.groupBy(*group, "block").agg(F.sort_array(F.collect_list(row)).alias("units"))
         folded = stored(folded.select(*group, "block", _settle(F.col("units")).alias("s")))
         parts.append(folded.select(F.explode("s.done").alias("d")).select("d.*"))
-        left = folded.select(*group, "block", (-F.col("s.open.size")).alias("size"), "s.open.doc_key", "s.open.text_key", "s.open.p", "s.open.u")
+        left = folded.select(*group, "block", (-F.col("s.open.size")).alias("size"), "s.open.doc_key", "s.open.text_key", "s.open.p")
         if blocks <= 1:
-            parts.append(left.select("doc_key", "text_key", (F.col("u") < F.col("p")).cast("int").alias("extra")))
+            # A number of its own: those of the pairings have shaped which document is left.
+            u = F.xxhash64(F.lit(seed), F.lit("last"), "doc_key", "text_key") / F.lit(2.0**64) + 0.5
+            parts.append(left.select("doc_key", "text_key", (u < F.col("p")).cast("int").alias("extra")))
             break
         blocks, level = math.ceil(blocks / fan_in), level + 1
-        open_units = left.drop("u").withColumn("block", F.floor(F.col("block") / fan_in))
+        open_units = left.withColumn("block", F.floor(F.col("block") / fan_in))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
