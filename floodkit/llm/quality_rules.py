@@ -24,7 +24,8 @@ CAPITALS = "[A-Z]"
 # Ratio -> slack: how far above the upper quartile a value may always lie.
 RATIOS = {"symbol_ratio": 0.05, "capital_ratio": 0.15, "repeat_ratio": 0.24, "dup_line_ratio": 0.5}
 SPREAD = 6.0
-MIN_GROUP = 200
+# A group's own rows count against this many of the wider group's.
+PRIOR_ROWS = 200
 GROWTH = 1.05
 
 
@@ -119,23 +120,40 @@ def upper_limits(sketch: DataFrame, keys: list[str], slack: dict[str, float] = R
     return q.groupBy(*keys).agg(F.max("n").alias("group_rows"), *[limit(r) for r in slack])
 
 
-def judged(docs: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
+def with_prior(sketch: DataFrame, keys: list[str], wider: DataFrame, shared: list[str], rows: float, steps: int = 20) -> DataFrame:
+    """``sketch`` by ``keys`` with ``rows`` more rows in each group, spread like those of its wider group.
+
+    ``wider`` is a sketch by ``shared``, some of the ``keys``. Its shape is taken at ``steps``
+    even quantiles.
+    """
+    part = Window.partitionBy(*shared, "ratio")
+    below = F.sum("n").over(part.orderBy("bin")) / F.sum("n").over(part)
+    at = [F.min(F.when(F.col("below") >= (k + 0.5) / steps, F.col("bin"))) for k in range(steps)]
+    shape = wider.select(*shared, "ratio", "bin", below.alias("below")).groupBy(*shared, "ratio").agg(F.array(*at).alias("bins"))
+    shape = shape.select(*[F.col(k).alias(f"_{k}") for k in shared], F.col("ratio").alias("_ratio"), F.explode("bins").alias("bin"))
+    same = F.col("ratio") == F.col("_ratio")
+    for k in shared:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    more = sketch.select(*keys, "ratio").distinct().join(shape, same).select(*keys, "ratio", "bin", F.lit(rows / steps).alias("n"))
+    return sketch.withColumn("n", F.col("n").cast("double")).unionByName(more)
+
+
+def judged(docs: DataFrame, prior_rows: float = PRIOR_ROWS) -> DataFrame:
     """Counts and verdict per row of ``docs``.
 
     ``base_failed``: fewer than 20 words, or over 30 % of the words repeated. ``kept``:
-    neither that nor an outlier. A source with under ``min_group`` documents in a
-    language takes the limits of the whole language; a language with fewer takes those
-    of all documents, however few they are.
+    neither that nor an outlier. The usual range of a source in a language comes from its
+    own documents and ``prior_rows`` more that are spread like the language's, and that of a
+    language likewise from all documents. A small group thus follows the wider one, and
+    the more it grows, the more it goes by its own.
     Null languages and sources are groups of their own. Empty tables give no rows.
     """
     rows = stored(measures(docs))
     fine = stored(quantile_sketch(rows, ["lang", "source"], list(RATIOS)))
     wide = fine.groupBy("lang", "ratio", "bin").agg(F.sum("n").alias("n"))
-    whole = upper_limits(fine.groupBy("ratio", "bin").agg(F.sum("n").alias("n")), []).first()
-    fine, wide = upper_limits(fine, ["lang", "source"]).alias("f"), upper_limits(wide, ["lang"]).alias("l")
-    own = lambda r: F.when(F.col("f.group_rows") >= min_group, F.col(f"f.max_{r}")).when(F.col("l.group_rows") >= min_group, F.col(f"l.max_{r}"))
-    pick = lambda r: own(r).otherwise(F.lit(whole[f"max_{r}"]))
-    limits = fine.join(wide, F.col("f.lang").eqNullSafe(F.col("l.lang"))).select("f.lang", "f.source", *[pick(r).alias(f"max_{r}") for r in RATIOS]).alias("m")
+    whole = fine.groupBy("ratio", "bin").agg(F.sum("n").alias("n"))
+    wide = with_prior(wide, ["lang"], whole, [], prior_rows)
+    limits = upper_limits(with_prior(fine, ["lang", "source"], wide, ["lang"], prior_rows), ["lang", "source"]).alias("m")
     rows = rows.alias("d").join(limits, F.col("d.lang").eqNullSafe(F.col("m.lang")) & F.col("d.source").eqNullSafe(F.col("m.source")), "left")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     outlier = F.lit(False)

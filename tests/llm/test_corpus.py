@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from floodkit.llm import fingerprints, licenses, mixing, packing, quality_classifier, quality_rules, simhash, substring_dedup, token_counts, warc
 from floodkit.llm.common import row_keys
@@ -64,7 +65,7 @@ def test_short_texts_are_told_apart_and_found_again(spark):
     d = d.select(*[fingerprints.sketch(F.col(c)).alias(c) for c in "abc"])
     for (a, _), r in zip(rows, d.select("a", fingerprints.containment(F.col("a"), F.col("b")).alias("ab"), fingerprints.containment(F.col("a"), F.col("c")).alias("ac")).collect()):
         n = len(a.split())
-        assert len(r.a) == max(1, n - 4) and r.ab == 0 and (n < 5 or r.ac in (1, None)) and (n > 7 or r.ac is not None)
+        assert len(r.a) == max(1, n - 4) and r.ab == 0 and (n < 5 or r.ac in (0, 1)) and 0 <= r.ac
 
 
 def test_merged_sketches_equal_the_sketch_of_all(spark):
@@ -89,7 +90,7 @@ def test_quality_counts_match_plain_python(docs, none):
 def test_outliers_are_judged_by_their_own_group(spark):
     rows = [(i, prose(60).replace(" ", " $ " if s == "priced" else " "), "en", s, 0, "", 0) for i, s in enumerate(["plain", "priced"] * 60)]
     rows.append((999, prose(60).replace(" ", " $ "), "en", "plain", 0, "", 0))
-    kept = {r.doc_id: r.kept for r in quality_rules.judged(spark.createDataFrame(rows, SCHEMA), min_group=50).collect()}
+    kept = {r.doc_id: r.kept for r in quality_rules.judged(spark.createDataFrame(rows, SCHEMA), prior_rows=50).collect()}
     assert not kept.pop(999) and all(kept.values())
 
 
@@ -176,6 +177,33 @@ def test_mix_meets_targets_and_repeats(docs, none):
     assert all(abs(taken[s] - target[s]) <= longest for s in target)
 
 
+def test_each_document_is_drawn_with_its_chance(spark):
+    rows = [(g, 10 * k, g, k, p) for g in range(6000) for k, p in ((1, 0.4), (2, 0.1), (5, 0.7))[: 2 + g % 2]]
+    units = spark.createDataFrame(rows, "source long, size long, doc_key long, text_key long, p double")
+    drawn = mixing.rounded(units, ["source"]).collect()
+    assert len(drawn) == len(rows)
+    share = {k: np.mean([r.extra for r in drawn if r.text_key == k]) for k in (1, 2, 5)}
+    assert share == pytest.approx({1: 0.4, 2: 0.1, 5: 0.7}, abs=0.03)
+
+
+def test_words_miss_their_target_by_less_than_one_document(spark):
+    rows = [(g, RNG.choice([5, 60, 300, 4000]), g, k, (g + 1) / 9) for g in range(8) for k in range(150 * (g + 1))]
+    units = spark.createDataFrame(rows, "source long, size long, doc_key long, text_key long, p double")
+    extra = {(r.doc_key, r.text_key): r.extra for r in mixing.rounded(units, ["source"]).collect()}
+    for g in range(8):
+        own = [r for r in rows if r[0] == g]
+        assert abs(sum(r[1] * (extra[r[2], r[3]] - r[4]) for r in own)) < 4000
+
+
+def test_limits_change_gradually_with_a_group(spark):
+    counts = []
+    for n in (190, 199, 200, 201, 210):
+        own = [(i, prose(40).replace(" ", " $ " if i % 2 else " "), "en", "own", 0, "", 0) for i in range(n)]
+        d = spark.createDataFrame(own + [(1000 + i, prose(40), "en", "other", 0, "", 0) for i in range(600)], SCHEMA)
+        counts.append(sum(not r.kept for r in quality_rules.judged(d).collect()) / n)
+    assert max(counts) - min(counts) < 0.02
+
+
 def test_targets_share_what_caps_cut_off(spark):
     s = spark.createDataFrame([("a", 10, 5.0), ("b", 100, 2.0), (None, 200, 1.0)], "source string, source_size long, weight double")
     t = {r.source: r.target for r in mixing.targets(s).collect()}
@@ -254,9 +282,13 @@ def test_packing_keeps_every_token_once(docs, none):
 
 def test_remembered_words_encode_like_whole_texts():
     t = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER), limit=500)
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER))
     for _ in range(3000):
         text = "".join(RNG.choice("abzÉé ñß\n\t\x1c\x85\xa0́İΣσς'’.,1²漢<|>") for _ in range(RNG.randint(0, 40)))
-        assert np.frombuffer(t.ids(text), "<u4").tolist() == t.tokenizer.encode(text, add_special_tokens=False).ids
+        if RNG.random() < 0.2:
+            text = text.replace("z", "<|endoftext|>").replace("b", " <|startoftext|>")
+        assert np.frombuffer(t.ids(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(t.ids("a<|endoftext|>"), "<u4")[-1] == 49407
 
 
 def test_first_fit_takes_the_first_bin_with_room():
