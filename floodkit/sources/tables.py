@@ -44,6 +44,16 @@ HAZARD_ZONES = T.StructType(
     ]
 )
 
+ZONE_DELIVERIES = T.StructType(
+    [
+        T.StructField("zone_id", T.LongType()),
+        T.StructField("layer_id", T.LongType()),
+        T.StructField("delivered_at", T.TimestampType()),
+        T.StructField("rp", T.IntegerType()),
+        T.StructField("geometry", T.BinaryType()),
+    ]
+)
+
 DISTRICT_BOUNDS = T.StructType(
     [
         T.StructField("boundary_id", T.LongType()),
@@ -111,6 +121,7 @@ PUBLISH_TARGETS = T.StructType(
 SCHEMAS = {
     "layer_catalog": LAYER_CATALOG,
     "hazard_zones": HAZARD_ZONES,
+    "zone_deliveries": ZONE_DELIVERIES,
     "district_bounds": DISTRICT_BOUNDS,
     "raster_files": RASTER_FILES,
     "depth_blocks": DEPTH_BLOCKS,
@@ -122,16 +133,3 @@ SCHEMAS = {
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from folder ``root`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
-
-
-class Tables:
-    """Lazy accessors for the tables of one delivery folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
-            return read_table(self.spark, self.root, name)
-        raise AttributeError(name)
