@@ -175,10 +175,13 @@ def dissolve_district(spark: SparkSession, root: str) -> DataFrame:
     return write_and_read(rows, output_dir(spark, "dissolve_district", root), ["layer_id"])
 
 
-def merge_rows(spark: SparkSession, root: str) -> DataFrame:
-    """All district layers in EPSG:3035 with an integer return period and district code."""
+def merge_rows(spark: SparkSession, root: str, *carry: str) -> DataFrame:
+    """All district layers in EPSG:3035 with an integer return period and district code.
+
+    ``carry`` names further columns of the zones to keep.
+    """
     prepare(spark)
-    z = L.zones(spark, root, "geometry", "return_period", "return_period_num").where(F.col("national_risk").isNull())
+    z = L.zones(spark, root, "geometry", "return_period", "return_period_num", *carry).where(F.col("national_risk").isNull())
     parsed = A.parse_return_period("return_period", "return_period_num")
     cleaned = A.clean_return_period(parsed, F.col("name_risk"), F.col("declares_rp"))
     v = F.col("return_period_num")
@@ -192,6 +195,7 @@ def merge_rows(spark: SparkSession, root: str) -> DataFrame:
         F.col("layer_adb").alias("adb"),
         geo.area("geometry").alias("area"),
         "geometry",
+        *carry,
     )
 
 

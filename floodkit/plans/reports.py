@@ -117,10 +117,9 @@ def river_hazard_summary(spark: SparkSession, root: str) -> DataFrame:
     def plain(names: pd.Series) -> pd.Series:
         return names.map(plain_name)
 
-    named = read_table(spark, root, "hazard_zones").select("fid", "element_name")
-    rivers = named.select("element_name").distinct().select(F.col("element_name").alias("_name"), plain("element_name").alias("river"))
-    named = named.join(rivers, F.col("element_name").eqNullSafe(F.col("_name"))).select("fid", "river")
-    z = materialize(hazard.merge_rows(spark, root).join(named, "fid").select("adb", "river", "rp", "geometry"))
+    z = materialize(hazard.merge_rows(spark, root, "element_name").select("adb", "element_name", "rp", "geometry"))
+    rivers = z.select("element_name").distinct().select(F.col("element_name").alias("_name"), plain("element_name").alias("river"))
+    z = materialize(z.join(rivers, F.col("element_name").eqNullSafe(F.col("_name"))).select("adb", "river", "rp", "geometry"))
     keys = ["adb", "river", "rp"]
     counts = z.groupBy(*keys).agg(F.count("*").alias("n_zones"))
     areas = union_area_by_key(z, keys).select(*[F.col(k).alias(f"_{k}") for k in keys], "area")
