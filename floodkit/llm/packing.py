@@ -84,7 +84,7 @@ class WordTokenizer:
 
     def ids(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers."""
-        if self.between.search(text):
+        if any(map(text.__contains__, self.special)):
             parts = [p for p in self.between.split(text) if p]
             return b"".join([self.special[p] if p in self.special else self.ids(p) for p in parts])
         if _SEPARATORS.search(text):
