@@ -40,7 +40,8 @@ def run_in_batches(
     done = finished_items(items, journal, keys)
     left = materialize(items if done is None else items.join(done, keys, "left_anti"))
     count = left.count()
-    batches = -(-count // size)
+    # A first run without items still writes its empty result.
+    batches = max(-(-count // size), 1 if done is None else 0)
     if batches > 1:
         left = with_positions(left, [F.col(k) for k in keys], name="_position")
         left = materialize(left.withColumn("_batch", F.floor((F.col("_position") - 1) / size)).drop("_position"))
