@@ -18,7 +18,6 @@ pair in one bucket only and never within a group, and give only the links that j
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 from math import comb
 
 import numpy as np
@@ -56,6 +55,7 @@ class _WordHashes(dict):
 
 
 _WORD_HASHES = _WordHashes()
+_LEAST: dict[tuple[int, int, float], int] = {}
 
 
 def shingle_set(text: str | None, shingle: int = SHINGLE) -> np.ndarray:
@@ -87,19 +87,21 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     return least
 
 
-@cache
 def least_matches(seen: int, percent: int, miss: float) -> int:
     """Matches among ``seen`` hashes below which a pair is dropped.
 
     With ``m`` matches and all similarities equally likely beforehand, the similarity
     exceeds ``t`` with the probability of at most ``m`` hits in ``seen + 1`` draws of chance ``t``.
     """
+    if (seen, percent, miss) in _LEAST:
+        return _LEAST[seen, percent, miss]
     t, below = percent / 100, 0.0
     for m in range(seen + 1):
         below += comb(seen + 1, m) * t**m * (1 - t) ** (seen + 1 - m)
         if below >= miss:
-            return m
-    return seen
+            break
+    _LEAST[seen, percent, miss] = m
+    return m
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int = PERCENT, miss: float = MISS) -> tuple[np.ndarray, np.ndarray]:

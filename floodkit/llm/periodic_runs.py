@@ -18,7 +18,6 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import cache
 from itertools import chain, count
 
 import pandas as pd
@@ -33,9 +32,12 @@ PRIME, BASE = (1 << 61) - 1, 1_000_003
 RESULT = "runs array<struct<start: long, length: long, period: long>>, collapsed string, n_words long"
 
 
-@cache
+# BASE to the power of each block size 1, 2, 4, ...
+POWERS = [pow(BASE, 1 << k, PRIME) for k in range(64)]
+
+
 def _power(b: int) -> int:
-    return pow(BASE, b, PRIME)
+    return POWERS[b.bit_length() - 1]
 
 
 class RunFinder:
