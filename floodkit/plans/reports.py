@@ -99,12 +99,6 @@ def hazard_change_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def plain_name(name: str | None) -> str | None:
-    """``name`` in one Unicode form and lower case, with single blanks; None if blank."""
-    composed = unicodedata.normalize("NFC", name or "").lower()
-    return " ".join(unicodedata.normalize("NFC", composed).split()) or None
-
-
 def river_hazard_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per district, river and return period, the zones of the district layers and the ground they cover.
 
@@ -113,6 +107,11 @@ def river_hazard_summary(spark: SparkSession, root: str) -> DataFrame:
     """
     prepare(spark)
 
+    # Nested, so that it is sent to executors whole and the library need not be installed there.
+    def plain_name(name: str | None) -> str | None:
+        composed = unicodedata.normalize("NFC", name or "").lower()
+        return " ".join(unicodedata.normalize("NFC", composed).split()) or None
+
     @F.pandas_udf("string")
     def plain(names: pd.Series) -> pd.Series:
         return names.map(plain_name)
