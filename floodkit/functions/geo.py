@@ -123,5 +123,14 @@ def transform_xy(x, y, src_srid, dst_srid) -> Column:
     return _call("geo_transform_xy", x, y, src_srid, dst_srid)
 
 
+def warp_block(cells, right, below, corner, grid, res, dst_srid) -> Column:
+    """One raster block resampled onto the square lattice ``res`` of ``dst_srid``.
+
+    Gives ``(ix0, iy0, across, cells)``: the lattice cells from ``(ix0, iy0)`` on, row by row
+    with ``across`` in each, NaN where there is no value.
+    """
+    return _call("geo_warp_block", cells, right, below, corner, grid, res, dst_srid)
+
+
 def is_polygonal(g) -> Column:
     return geom_type(g).isin(*POLYGONAL_TYPES)

@@ -2,15 +2,13 @@
 
 A raster arrives as blocks: ``cells`` arrays of ``block_size``² float values,
 row-major, keyed by ``(file_id, band, bx, by)``. Work that only needs counts or
-per-cell rewrites stays on whole blocks with array functions; work that moves
-values between grids (warping, mosaicking, patching) uses one row per valid pixel
-so Spark can shuffle them by target key.
+per-cell rewrites stays on whole blocks with array functions, and so does warping;
+mosaicking and patching use one row per valid cell so Spark can shuffle them by
+target key.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -203,51 +201,63 @@ def chunk_pixels(pixels: DataFrame, files: DataFrame, chunk: int) -> DataFrame:
 # ------------------------------------------------------------------ warping
 
 
-def warp_bilinear(pixels: DataFrame, grid: DataFrame, res: float = 5.0, target_srid: int = 3035) -> DataFrame:
-    """Resample valid pixels onto the ``res`` lattice of ``target_srid`` by bilinear weights.
+def blocks_with_border(blocks: DataFrame, files: DataFrame, band: int = 1) -> DataFrame:
+    """Blocks of ``band`` with the pixels that follow their last column and row.
+
+    Each block sends its first column to the block on its left, its first row to the one
+    above and its first pixel to the one between; a block that is not stored but has such
+    neighbours appears without ``cells``. Returns the columns of :func:`grids` with ``bx, by,
+    cells, right, below, corner``. Exact copies of a block count once.
+    """
+    n = F.col("block_size")
+    b = blocks.where(F.col("band") == band).join(files.select("file_id", "block_size").distinct(), "file_id")
+
+    def piece(left: int, up: int, **parts: Column) -> Column:
+        types = {"cells": "array<float>", "right": "array<float>", "below": "array<float>", "corner": "float"}
+        values = [parts.get(name, F.lit(None)).cast(t).alias(name) for name, t in types.items()]
+        return F.struct((F.col("bx") - left).alias("bx"), (F.col("by") - up).alias("by"), *values)
+
+    pieces = F.array(
+        piece(0, 0, cells=F.col("cells")),
+        piece(1, 0, right=F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.get("cells", i * n))),
+        piece(0, 1, below=F.slice("cells", F.lit(1), n)),
+        piece(1, 1, corner=F.get("cells", F.lit(0))),
+    )
+    p = b.select("file_id", F.explode(pieces).alias("p")).select("file_id", "p.*")
+    whole = p.groupBy("file_id", "bx", "by").agg(*[F.first(c, ignorenulls=True).alias(c) for c in ("cells", "right", "below", "corner")])
+    return whole.join(grids(files), "file_id")
+
+
+def warp_bilinear(blocks: DataFrame, files: DataFrame, res: float = 5.0, target_srid: int = 3035, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Resample band 1 of ``files`` onto the ``res`` lattice of ``target_srid`` by bilinear weights.
 
     Lattice cell ``(ix, iy)`` covers ``[res*ix, res*ix+res) x [res*iy, res*iy+res)``.
     Its centre is taken to the source CRS and pixel space; the four pixels around it
     get bilinear weights and the value is the weighted mean over the valid ones.
 
-    Instead of joining each cell to its four neighbours, every valid pixel emits a
-    weighted contribution to each nearby cell it is a neighbour of, and one
-    aggregation by cell (with map-side partial sums) adds them up. ``pixels`` has
-    ``file_id, px, py, depth``; ``grid`` has ``file_id, srid, x0, y0, res_x, res_y``.
-    Returns ``file_id, ix, iy, depth``.
+    Whole blocks are shuffled once, to meet the border pixels of their neighbours; then each
+    is resampled on its own, so no pixel or cell is shuffled. All lattice cells of one block
+    are in memory together. Returns ``file_id, ix, iy, depth`` and the columns ``keep`` of ``files``.
     """
-    r = F.lit(float(res))
-    g = grid.select("file_id", "srid", "x0", "y0", "res_x", "res_y")
-    p = pixels.select("file_id", "px", "py", "depth").join(g, "file_id")
-    sx = F.col("x0") + (F.col("px") + 0.5) * F.col("res_x")
-    sy = F.col("y0") - (F.col("py") + 0.5) * F.col("res_y")
-    p = p.withColumn("_t", geo.transform_xy(sx, sy, F.col("srid"), F.lit(int(target_srid))))
-    # Cells whose centre lies within one source pixel diagonal (plus 1%) of this pixel.
-    reach = F.greatest("res_x", "res_y") * F.lit(math.sqrt(2.0) * 1.01)
-    p = p.withColumn("ix", F.explode(F.sequence(F.floor((F.col("_t")[0] - reach) / r), F.floor((F.col("_t")[0] + reach) / r))))
-    p = p.withColumn("iy", F.explode(F.sequence(F.floor((F.col("_t")[1] - reach) / r), F.floor((F.col("_t")[1] + reach) / r))))
-    c = geo.transform_xy((F.col("ix") + 0.5) * r, (F.col("iy") + 0.5) * r, F.lit(int(target_srid)), F.col("srid"))
-    p = p.withColumn("_s", c)
-    u = (F.col("_s")[0] - F.col("x0")) / F.col("res_x") - 0.5
-    v = (F.col("y0") - F.col("_s")[1]) / F.col("res_y") - 0.5
-    p = p.withColumn("_u", u).withColumn("_v", v)
-    near = (
-        (F.floor("_u") >= F.col("px") - 1)
-        & (F.floor("_u") <= F.col("px"))
-        & (F.floor("_v") >= F.col("py") - 1)
-        & (F.floor("_v") <= F.col("py"))
-    )
-    w = (F.lit(1.0) - F.abs(F.col("_u") - F.col("px"))) * (F.lit(1.0) - F.abs(F.col("_v") - F.col("py")))
-    contrib = p.where(near).select("file_id", "ix", "iy", w.alias("w"), (w * F.col("depth")).alias("wd"))
-    agg = contrib.groupBy("file_id", "ix", "iy").agg(F.sum("w").alias("w"), F.sum("wd").alias("wd"))
-    return agg.where(F.col("w") > 0).select("file_id", "ix", "iy", (F.col("wd") / F.col("w")).cast("float").alias("depth"))
-
-
-def mosaic_last(warped: DataFrame, order: str = "path") -> DataFrame:
-    """One value per lattice cell: that of the last source in ``order`` that has one."""
-    best = F.max_by(F.struct("depth", "file_id"), F.col(order))
-    g = warped.groupBy("ix", "iy").agg(best.alias("b"))
-    return g.select("ix", "iy", F.col("b.depth").alias("depth"), F.col("b.file_id").alias("file_id"))
+    b = blocks_with_border(blocks, files)
+    grid = F.struct("bx", "by", "block_size", "width", "height", "nodata", "srid", "x0", "y0", "res_x", "res_y")
+    tile = geo.warp_block("cells", "right", "below", "corner", grid, F.lit(float(res)), F.lit(int(target_srid)))
+    t = b.select("file_id", tile.alias("t"))
+    if keep:
+        t = t.join(files.select("file_id", *keep), "file_id")
+    cells = t.select("file_id", *keep, "t.ix0", "t.iy0", "t.across", F.posexplode("t.cells").alias("i", "depth")).where(~F.isnan("depth"))
+    ix = F.col("ix0") + F.pmod("i", "across")
+    iy = F.col("iy0") + F.floor(F.col("i") / F.col("across"))
+    return cells.select("file_id", ix.alias("ix"), iy.alias("iy"), "depth", *keep)
+
+
+def mosaic_last(warped: DataFrame, order: str = "position") -> DataFrame:
+    """One value per lattice cell: that of the source with the largest ``order`` that has one.
+
+    ``order`` is a number, so Spark can combine cells by hash before it shuffles them.
+    """
+    last = [F.max_by(c, F.col(order)).alias(c) for c in ("depth", "file_id")]
+    return warped.groupBy("ix", "iy").agg(*last)
 
 
 def lattice_blocks(df: DataFrame, size: int, ix: str = "ix", iy: str = "iy") -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from floodkit.functions import geo
 from floodkit.operators.batches import run_in_batches
+from floodkit.operators.ranking import with_positions
 from floodkit.operators.raster import (
     assemble_tiles,
     chunk_pixels,
@@ -301,17 +302,17 @@ def scenario_depth_summary(spark: SparkSession, root: str) -> DataFrame:
 def warped_sources(
     spark: SparkSession, root: str, collections: tuple[str, ...] = SCENARIOS, only: DataFrame | None = None, res: float = LATTICE_RES
 ) -> DataFrame:
-    """Band 1 of every file of ``collections`` warped onto the lattice, with its path.
+    """Band 1 of every file of ``collections`` warped onto the lattice.
 
-    With ``only``, just the files whose ``file_id`` it lists are read.
+    ``position`` is the file's place in path order. With ``only``, just the files whose
+    ``file_id`` it lists are read.
     """
     prepare(spark)
     f = _files(spark, root).where(F.col("collection").isin(*collections))
     if only is not None:
         f = f.join(only, "file_id", "left_semi")
-    p = valid_pixels(_blocks(spark, root), f, band=1)
-    w = warp_bilinear(p, f, res=res, target_srid=LATTICE_SRID)
-    return w.join(f.select("file_id", "path"), "file_id")
+    f = with_positions(f, [F.col("path"), F.col("file_id")])
+    return warp_bilinear(_blocks(spark, root), f, res=res, target_srid=LATTICE_SRID, keep=("position",))
 
 
 def plan_target_grids(spark: SparkSession, root: str, res: float = LATTICE_RES, samples: int = 21) -> DataFrame:
@@ -349,7 +350,9 @@ def plan_target_grids(spark: SparkSession, root: str, res: float = LATTICE_RES,
 
 def warp_bilinear_query(spark: SparkSession, root: str) -> DataFrame:
     """Every scenario raster resampled onto the 5 m lattice by bilinear interpolation."""
-    return warped_sources(spark, root).select("file_id", "ix", "iy", "depth")
+    prepare(spark)
+    f = _files(spark, root).where(F.col("collection").isin(*SCENARIOS))
+    return warp_bilinear(_blocks(spark, root), f, res=LATTICE_RES, target_srid=LATTICE_SRID)
 
 
 def mosaic_rows(spark: SparkSession, root: str, collection: str = "pgra_l") -> DataFrame:
@@ -581,8 +584,7 @@ def resume_warp(spark: SparkSession, root: str, collection: str = "pgra_l", res:
     def warp(sources: DataFrame) -> None:
         f = _files(spark, root).join(sources.select("file_id"), "file_id", "left_semi")
         ends = sources.agg(F.min("file_id"), F.max("file_id")).first()
-        p = valid_pixels(_blocks(spark, root).where(F.col("file_id").between(*ends)), f, band=1)
-        w = warp_bilinear(p, f, res=res, target_srid=LATTICE_SRID)
+        w = warp_bilinear(_blocks(spark, root).where(F.col("file_id").between(*ends)), f, res=res, target_srid=LATTICE_SRID)
         write_dataset(w.select("ix", "iy", "depth", "file_id"), store, ["file_id"], dynamic=True)
 
     run_in_batches(todo.select("file_id"), f"{store}_finished", ["file_id"], warp, batch)

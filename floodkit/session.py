@@ -23,7 +23,7 @@ _LOCK = threading.Lock()
 _ATTACHED_FLAG = "floodkit.geo.attached"
 
 # SQL name -> (nested class, return type) of every geometry function.
-GEO_FUNCTIONS: dict[str, tuple[str, T.DataType]] = {
+GEO_FUNCTIONS: dict[str, tuple[str, T.DataType | str]] = {
     "geo_wkb_valid": ("WkbValid", T.BooleanType()),
     "geo_type": ("GeomType", T.StringType()),
     "geo_is_empty": ("IsEmpty", T.BooleanType()),
@@ -47,6 +47,7 @@ GEO_FUNCTIONS: dict[str, tuple[str, T.DataType]] = {
     "geo_to_wkt": ("ToWkt", T.StringType()),
     "geo_transform_xy": ("TransformXY", T.ArrayType(T.DoubleType())),
     "geo_transform": ("Transform", T.BinaryType()),
+    "geo_warp_block": ("WarpBlock", "struct<ix0:bigint,iy0:bigint,across:int,cells:array<float>>"),
 }
 
 
