@@ -15,6 +15,7 @@ from floodkit.functions import geo
 from floodkit.operators.batches import run_in_batches
 from floodkit.operators.ranking import with_positions
 from floodkit.operators.raster import (
+    NODATA,
     assemble_tiles,
     chunk_pixels,
     cells_in_windows,
@@ -518,6 +519,24 @@ def update_window(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("ix", "iy", "depth")
 
 
+def export_tiles(cells: DataFrame, size: int = TILE) -> DataFrame:
+    """Lattice cells as square tiles with nodata -9999; tiles without a valid cell are omitted.
+
+    Rows run south, so tile rows count down from the top of the lattice.
+    """
+    as_pixels = cells.select(F.lit(0).alias("file_id"), F.lit(1).alias("band"), F.col("ix").alias("px"), (-F.col("iy") - 1).alias("py"), "depth")
+    filled = F.transform("cells", lambda x: F.coalesce(x, F.lit(NODATA).cast("float")))
+    return assemble_tiles(as_pixels, size).select("tx", "ty", "n_valid", filled.alias("cells"))
+
+
+def tile_cells(tiles: DataFrame, size: int = TILE) -> DataFrame:
+    """The valid lattice cells ``ix, iy, depth`` of tiles made by :func:`export_tiles`."""
+    c = tiles.select("tx", "ty", F.posexplode("cells").alias("i", "depth")).where(F.col("depth") != NODATA)
+    ix = F.col("tx") * size + F.pmod("i", F.lit(size))
+    iy = -(F.col("ty") * size + F.floor(F.col("i") / size)) - 1
+    return c.select(ix.alias("ix"), iy.alias("iy"), "depth")
+
+
 def depth_mosaic(spark: SparkSession, root: str, collection: str = "pgra_l") -> DataFrame:
     """Warp, mosaic and patch the low-probability depth rasters; store warped outputs and tiles.
 
@@ -536,12 +555,7 @@ def depth_mosaic(spark: SparkSession, root: str, collection: str = "pgra_l") ->
     patch = patch_cells(spark, root, aligned_only=True).select("ix", "iy", "depth")
     cells = mosaic.unionByName(patch).groupBy("ix", "iy").agg(F.max("depth").alias("depth"))
     cells = write_and_read(cells, f"{out}/cells")
-    # Export tiles: rows run south, so tile rows count down from the top of the lattice.
-    as_pixels = cells.select(F.lit(0).alias("file_id"), F.lit(1).alias("band"), F.col("ix").alias("px"), (-F.col("iy") - 1).alias("py"), "depth")
-    tiles = assemble_tiles(as_pixels, TILE).select(
-        "tx", "ty", "n_valid", F.transform("cells", lambda x: F.coalesce(x, F.lit(-9999.0).cast("float"))).alias("cells")
-    )
-    write_dataset(tiles, f"{out}/tiles")
+    write_dataset(export_tiles(cells), f"{out}/tiles")
     return cells
 
 
