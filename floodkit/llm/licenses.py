@@ -2,9 +2,9 @@
 
 A text is reduced to lower-case words. One search for the keywords' common words
 decides whether it can hold a licence at all; then each rule whose keyword occurs
-looks up all its matches. Overlapping matches are settled in one sweep: a match inside
-another is dropped, and of two that merely overlap the one with the higher priority
-stays.
+looks up all its matches. Overlaps are settled: a match inside another is dropped; of those
+that merely overlap, the one with the highest priority stays first, then the highest that
+does not touch it, and so on.
 """
 
 from __future__ import annotations
@@ -76,22 +76,29 @@ def _spots(line: Column, rule: Column) -> Column:
 
 
 def _settled(spots: Column) -> Column:
-    """Labels and highest priority left after overlaps are resolved; ``spots`` in order of their start."""
-    start = F.struct(F.lit(None).cast(SPOT).alias("last"), F.array().cast("array<string>").alias("labels"), F.lit(0).alias("top"))
+    """Labels and highest priority left after overlaps are resolved.
+
+    ``spots`` come in order of their start, longer ones first. One sweep gathers those that
+    hang together and leaves out those inside another.
+    """
+    none = F.array().cast(f"array<{SPOT}>")
+    start = F.struct(none.alias("group"), F.lit(-1).alias("past"), F.array().cast("array<string>").alias("labels"), F.lit(0).alias("top"))
+    rank = lambda a, b: F.when(a["priority"] != b["priority"], b["priority"] - a["priority"]).otherwise(a["first"] - b["first"])
+
+    def keep(kept: Column, b: Column) -> Column:
+        meets = F.exists(kept, lambda k: (k["first"] < b["past"]) & (b["first"] < k["past"]))
+        return F.when(meets, kept).otherwise(F.array_append(kept, b))
 
     def close(state: Column) -> Column:
-        last = state["last"]
-        labels = F.when(last.isNull(), state["labels"]).otherwise(F.array_union(state["labels"], F.array(last["label"])))
-        return F.struct(labels.alias("labels"), F.greatest(state["top"], last["priority"]).alias("top"))
+        kept = F.when(F.size(state["group"]) < 2, state["group"]).otherwise(F.aggregate(F.array_sort(state["group"], rank), none, keep))
+        labels = lambda k: F.array_union(state["labels"], F.transform(k, lambda x: x["label"]))
+        top = lambda k: F.greatest(state["top"], F.array_max(F.transform(k, lambda x: x["priority"])))
+        return let(kept, lambda k: F.struct(labels(k).alias("labels"), top(k).alias("top")))
 
     def meet(state: Column, b: Column) -> Column:
-        a = state["last"]
-        apart = a.isNull() | (b["first"] >= a["past"])
-        inside = b["past"] <= a["past"]
-        around = (b["first"] == a["first"]) & (b["past"] > a["past"])
-        a_stays = ~apart & ~around & (inside | (a["priority"] >= b["priority"]))
-        done = let(F.when(apart, close(state)).otherwise(F.struct(state["labels"].alias("labels"), state["top"].alias("top"))), lambda d: d)
-        return F.struct(F.when(a_stays, a).otherwise(b).alias("last"), done["labels"].alias("labels"), done["top"].alias("top"))
+        with_b = F.struct(F.array_append(state["group"], b).alias("group"), b["past"].alias("past"), state["labels"].alias("labels"), state["top"].alias("top"))
+        alone = let(close(state), lambda d: F.struct(F.array(b).alias("group"), b["past"].alias("past"), d["labels"].alias("labels"), d["top"].alias("top")))
+        return F.when(b["first"] >= state["past"], alone).when(b["past"] <= state["past"], state).otherwise(with_b)
 
     return F.aggregate(spots, start, meet, close)
 

@@ -219,6 +219,29 @@ def test_license_places_and_overlaps(spark):
     assert r[1].labels == "cc-by,cc-by-nc-4.0,gpl,gpl-3.0" and r[4].labels == "mit" and r[3].n_words == 0 and r[2].score == 0
 
 
+def test_overlaps_are_settled_from_the_highest_priority(spark):
+    """Against a plain version, on made-up places; the first row is a chain whose ends do not touch."""
+    rng = random.Random(5)
+    rows = [[(0, 4, 10, "a"), (3, 8, 20, "b"), (7, 11, 30, "c")], [(0, 9, 10, "a"), (2, 5, 90, "b")], []]
+    for _ in range(60):
+        starts = [rng.randrange(40) for _ in range(rng.randint(1, 12))]
+        rows.append([(a, a + rng.randint(1, 9), rng.choice((10, 20, 30)), f"l{i}") for i, a in enumerate(starts)])
+    rows = [sorted(r, key=lambda s: (s[0], -s[1], -s[2], s[3])) for r in rows]
+
+    def plain(spots):
+        outer = [s for i, s in enumerate(spots) if not any(o[0] <= s[0] and s[1] <= o[1] for o in spots[:i])]
+        kept = []
+        for s in sorted(outer, key=lambda s: (-s[2], s[0])):
+            if all(s[1] <= k[0] or k[1] <= s[0] for k in kept):
+                kept.append(s)
+        return {k[3] for k in kept}, max((k[2] for k in kept), default=0)
+
+    d = spark.createDataFrame([(i, [(*s, False) for s in r]) for i, r in enumerate(rows)], f"i int, spots array<{licenses.SPOT}>")
+    got = {r.i: (set(r.s.labels), r.s.top) for r in d.select("i", licenses._settled(F.col("spots")).alias("s")).collect()}
+    assert got[0] == ({"a", "c"}, 30) and got[1] == ({"a"}, 10)
+    assert got == {i: plain(r) for i, r in enumerate(rows)}
+
+
 def wordings(parts) -> list[str]:
     """Texts that a parsed pattern matches: all alternatives, with and without each optional part."""
     out = [""]
