@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodkit.operators.batches import run_in_batches
-from floodkit.operators.raster import assemble_tiles, chunk_pixels, valid_pixels
+from floodkit.operators.raster import block_tiles
 from floodkit.plans.rasters import CHUNK, TILE, check_tile_constraints, plan_chunks
 from floodkit.session import checkpoint_dir, output_dir
 from floodkit.sources import layers as L
@@ -119,13 +119,13 @@ def read_stored_table(spark: SparkSession, table: str, source: str, like: DataFr
     return read_dataset(spark, output_dir(spark, f"tables/{table}", source), like)
 
 
-def tile_rows(pixels: DataFrame, files: DataFrame, width: int, height: int) -> DataFrame:
+def tile_rows(blocks: DataFrame, files: DataFrame, width: int, height: int) -> DataFrame:
     """Tiles for loading, one row per file and tile with a valid cell in any band.
 
     ``cells`` holds the cells of all ``bands`` with nodata as -9999, ``n_valid`` counts the
     valid cells of band 1; the footprint is in the file's CRS, clipped to the raster.
     """
-    t = banded(assemble_tiles(pixels, width, height), ["file_id", "tx", "ty"])
+    t = banded(block_tiles(blocks, files, width, height), ["file_id", "tx", "ty"])
     g = files.select("file_id", "srid", "x0", "y0", "res_x", "res_y", "width", "height")
     x_end = F.least((F.col("tx") + 1) * width, F.col("width"))
     y_end = F.least((F.col("ty") + 1) * height, F.col("height"))
@@ -172,8 +172,7 @@ def load_tiles_to_database(
     f = read_table(spark, root, "raster_files")
     if file_id is not None:
         f = f.where(F.col("file_id") == file_id)
-    p = valid_pixels(read_table(spark, root, "depth_blocks"), f)
-    rows = tile_rows(p, f, tile[0], tile[1])
+    rows = tile_rows(read_table(spark, root, "depth_blocks"), f, tile[0], tile[1])
     if srid is not None:
         rows = rows.withColumn("srid", F.lit(int(srid)))
     rows = rows.repartitionByRange("srid", "xmin", "ymin").sortWithinPartitions("srid", "xmin", "ymin")
@@ -212,8 +211,8 @@ def load_tiles_chunked(
 
     def load(chunks: DataFrame) -> None:
         blocks = blocks_under(read_table(spark, root, "depth_blocks"), f, chunks)
-        p = chunk_pixels(valid_pixels(blocks, f), f, chunk).join(chunks, ["file_id", "chunk_id"], "left_semi")
-        tiles = banded(assemble_tiles(p, tile, keys=("file_id", "band", "chunk_id")), ["file_id", "chunk_id", "tx", "ty"])
+        cut = block_tiles(blocks, f, tile, chunk=chunk).join(chunks, ["file_id", "chunk_id"], "left_semi")
+        tiles = banded(cut, ["file_id", "chunk_id", "tx", "ty"])
         write_dataset(with_chunk_footprints(tiles, f, chunk, tile), path, ["file_id", "chunk_id"], dynamic=True, sort_by=["ymin", "xmin"])
 
     run_in_batches(plan_chunks(spark, root, chunk), f"{path}_finished", ["file_id", "chunk_id"], load, batch, attempts)
@@ -263,7 +262,7 @@ def resolved_targets(spark: SparkSession, root: str, default_table: str) -> Data
 def publish_to_targets(spark: SparkSession, root: str, file_id: int | None = None, default_table: str = "depth_mosaic_5m") -> DataFrame:
     """Load one raster into every configured target and report each outcome.
 
-    Targets are resolved against the shared settings; the pixels are decoded once
+    Targets are resolved against the shared settings; the blocks are read once
     and cached for all targets. A target whose load fails is reported ``failed``
     and the others still run. Credentials come only from the environment variable
     ``FLOODKIT_DB_PASSWORD_<ENV>``; no credential is ever written to the output.
@@ -274,7 +273,7 @@ def publish_to_targets(spark: SparkSession, root: str, file_id: int | None = Non
     if file_id is None:
         file_id = f.agg(F.min("file_id")).first()[0]
     f = f.where(F.col("file_id") == file_id)
-    pixels = valid_pixels(read_table(spark, root, "depth_blocks"), f).persist()
+    blocks = read_table(spark, root, "depth_blocks").where(F.col("file_id") == file_id).persist()
     targets = resolved_targets(spark, root, default_table).collect()
     out = []
     for t in targets:
@@ -282,7 +281,7 @@ def publish_to_targets(spark: SparkSession, root: str, file_id: int | None = Non
         status = "loaded"
         n_tiles = 0
         try:
-            rows = tile_rows(pixels, f, w, h)
+            rows = tile_rows(blocks, f, w, h)
             if t["srid"] is not None:
                 rows = rows.withColumn("srid", F.lit(int(t["srid"])))
             rows = rows.select("file_id", "tx", "ty", "srid", "n_valid", "xmin", "ymin", "xmax", "ymax", "bands", "cells")
@@ -300,7 +299,7 @@ def publish_to_targets(spark: SparkSession, root: str, file_id: int | None = Non
             logging.getLogger(__name__).warning("loading target %s failed: %s", t["env"], e)
             status = "failed"
         out.append((t["env"], t["host"], t["port"], t["dbname"], t["db_user"], t["schema_name"], t["table_name"], t["srid"], t["tile_size"], int(n_tiles), status))
-    pixels.unpersist()
+    blocks.unpersist()
     schema = (
         "env string, host string, port int, dbname string, db_user string, schema_name string, "
         "table_name string, srid int, tile_size string, n_tiles bigint, status string"
