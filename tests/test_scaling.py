@@ -3,8 +3,9 @@
 import re
 
 from floodkit.operators.raster import block_tiles
-from floodkit.plans import rasters
+from floodkit.plans import exports, rasters
 from floodkit.session import prepare
+from floodkit.sources.tables import read_table
 
 
 def plan(df) -> str:
@@ -33,3 +34,9 @@ def test_blocks_are_cut_along_chunks_and_tiles(spark):
         assert r.n_valid == len(cells) and not found.keys() & cells.keys()
         found |= cells
     assert found == {k: v for k, v in value.items() if v >= 0}
+
+
+def test_loaded_tiles_need_no_python(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    rows = exports.tile_rows(read_table(spark, root, "depth_blocks"), read_table(spark, root, "raster_files"), 128, 128)
+    assert "Python" not in plan(rows)
