@@ -40,3 +40,10 @@ def test_loaded_tiles_need_no_python(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     rows = exports.tile_rows(read_table(spark, root, "depth_blocks"), read_table(spark, root, "raster_files"), 128, 128)
     assert "Python" not in plan(rows)
+
+
+def test_mosaic_tiles_need_no_python(spark):
+    cells = spark.createDataFrame([(-1, 2, 0.5)], "ix long, iy long, depth float")
+    tiles = rasters.export_tiles(cells)
+    assert "Python" not in plan(tiles)
+    assert [(r.ix, r.iy, r.depth) for r in rasters.tile_cells(tiles).collect()] == [(-1, 2, 0.5)]
