@@ -47,3 +47,8 @@ def test_mosaic_tiles_need_no_python(spark):
     tiles = rasters.export_tiles(cells)
     assert "Python" not in plan(tiles)
     assert [(r.ix, r.iy, r.depth) for r in rasters.tile_cells(tiles).collect()] == [(-1, 2, 0.5)]
+
+
+def test_scenario_maximum_shuffles_no_pixels(spark, data_dir):
+    p = plan(rasters.max_across_scenarios(spark, f"{data_dir}/sf0.001"))
+    assert not re.search(r"hashpartitioning\([^)]*px#", p)
