@@ -3,7 +3,7 @@
 import re
 
 from floodkit.operators.raster import block_tiles
-from floodkit.plans import exports, rasters
+from floodkit.plans import exports, hazard, overlays, rasters
 from floodkit.session import prepare
 from floodkit.sources.tables import read_table
 
@@ -52,3 +52,15 @@ def test_mosaic_tiles_need_no_python(spark):
 def test_scenario_maximum_shuffles_no_pixels(spark, data_dir):
     p = plan(rasters.max_across_scenarios(spark, f"{data_dir}/sf0.001"))
     assert not re.search(r"hashpartitioning\([^)]*px#", p)
+
+
+def test_zones_are_repaired_and_transformed_once(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    for rows in (overlays.national_rows(spark, root), hazard.merge_rows(spark, root), overlays.merged_layer_nodes(spark, root)):
+        p = rows._jdf.queryExecution().executedPlan().toString()
+        assert p.count("geo_buffer0(") == 1 and p.count("geo_transform(") <= 1
+
+
+def test_zones_of_one_layer_are_spread_over_tasks(spark, data_dir):
+    sizes = [len(part) for part in overlays.national_rows(spark, f"{data_dir}/sf0.01").select("fid").rdd.glom().collect()]
+    assert max(sizes) < sum(sizes) / 4
