@@ -182,3 +182,28 @@ def test_dissolve_keeps_zones_apart_when_only_a_dropped_sliver_joins_them(gs):
     df = keep_valid_polygons(wkt_rows(gs, rows, "fid long, rp double, wkt string"), 0.25).drop("area")
     got = {r.fid: (r.n_members, r.area) for r in dissolve(df, ["rp"]).collect()}
     assert got == {1: (1, pytest.approx(25.0)), 2: (2, pytest.approx(34.0)), 5: (1, pytest.approx(10.0))}
+
+
+def test_parts_cut_along_a_grid_are_joined_to_the_outline(gs):
+    outline = "POLYGON((0 0,50 3,47 40,9 45,0 0),(10 10,12 30,30 28,10 10))"
+    df = wkt_rows(gs, [(1, outline), (2, f"MULTIPOLYGON({outline[7:]},((60 60,70 60,70 70,60 70,60 60)))")])
+    parts = df.select("fid", geo.area("geometry").alias("a"), F.transform(geo.cell_parts("geometry", F.lit(3.7)), lambda p: p["part"]).alias("parts"))
+    got = parts.select("fid", "a", F.size("parts").alias("n"), geo.join_parts("parts").alias("g"))
+    for r in got.select("fid", "a", "n", geo.area("g").alias("b"), geo.num_polygons("g").alias("p")).collect():
+        assert r.n > 100 and r.b == pytest.approx(r.a, rel=1e-12) and r.p == r.fid
+
+
+def test_overlapping_parts_count_once_when_joined(gs):
+    df = wkt_rows(gs, [(1, box(0, 0, 4, 4)), (2, box(2, 2, 6, 6)), (3, box(3, 3, 4, 4))])
+    joined = df.agg(geo.join_parts(F.collect_list("geometry")).alias("g")).select(geo.area("g")).first()[0]
+    assert joined == pytest.approx(28.0)
+
+
+def test_rectangles_that_cover_the_rest_settle_it(gs):
+    # The square has a further vertex on one side; the last shape has the same box but leaves corners free.
+    square, octagon = "POLYGON((0 0,5 0,10 0,10 10,0 10,0 0))", "POLYGON((2 0,8 0,10 2,10 8,8 10,2 10,0 8,0 2,2 0))"
+    df = gs.createDataFrame([(square, octagon)], "s string, o string").select(geo.from_wkt("s").alias("s"), geo.from_wkt("o").alias("o"))
+    r = df.select(
+        geo.area(geo.union_all(F.array("o", "s"))), geo.area(geo.difference("o", "s")), geo.area(geo.difference("s", "o"))
+    ).first()
+    assert tuple(r) == (pytest.approx(100.0), 0.0, pytest.approx(8.0))

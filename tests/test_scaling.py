@@ -2,6 +2,8 @@
 
 import re
 
+from floodkit.functions import geo
+from floodkit.operators.aggregate import union_by_key
 from floodkit.operators.raster import block_tiles
 from floodkit.plans import exports, hazard, overlays, rasters
 from floodkit.session import prepare
@@ -64,3 +66,11 @@ def test_zones_are_repaired_and_transformed_once(spark, data_dir):
 def test_zones_of_one_layer_are_spread_over_tasks(spark, data_dir):
     sizes = [len(part) for part in overlays.national_rows(spark, f"{data_dir}/sf0.01").select("fid").rdd.glom().collect()]
     assert max(sizes) < sum(sizes) / 4
+
+
+def test_unions_of_few_bytes_are_still_spread_over_tasks(spark):
+    prepare(spark)
+    squares = spark.range(64).selectExpr("id", "concat('POLYGON((', id, ' 0,', id + 1, ' 0,', id + 1, ' 1,', id, ' 0))') AS wkt")
+    united = union_by_key(squares.select("id", geo.from_wkt("wkt").alias("geometry")), ["id"])
+    sizes = [len(part) for part in united.select("id").rdd.glom().collect()]
+    assert sum(sizes) == 64 and max(sizes) < 32
