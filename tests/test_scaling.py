@@ -5,6 +5,7 @@ import re
 from floodkit.functions import geo
 from floodkit.operators.aggregate import union_by_key
 from floodkit.operators.raster import block_tiles
+from floodkit.operators.spatial_join import cell_parts, grid_side, intersecting_pairs, with_bounds
 from floodkit.plans import exports, hazard, overlays, rasters
 from floodkit.session import prepare
 from floodkit.sources.tables import read_table
@@ -74,3 +75,16 @@ def test_unions_of_few_bytes_are_still_spread_over_tasks(spark):
     united = union_by_key(squares.select("id", geo.from_wkt("wkt").alias("geometry")), ["id"])
     sizes = [len(part) for part in united.select("id").rdd.glom().collect()]
     assert sum(sizes) == 64 and max(sizes) < 32
+
+
+def test_large_outlines_of_one_layer_are_not_cut_as_fine_as_small_ones_of_another(spark):
+    # Made up: a row of 400 touching unit squares, and four squares of side 1000 that touch in a row.
+    prepare(spark)
+    small = spark.range(400).selectExpr("id", "1 AS layer", "id AS x", "1 AS side")
+    large = spark.range(4).selectExpr("id + 1000 AS id", "2 AS layer", "id * 1000 AS x", "1000 AS side")
+    wkt = "concat('POLYGON((', x, ' 0,', x + side, ' 0,', x + side, ' ', side, ',', x, ' ', side, ',', x, ' 0))')"
+    squares = with_bounds(small.union(large).selectExpr("id", "layer", f"{wkt} AS wkt").select("id", "layer", geo.from_wkt("wkt").alias("geometry")))
+    assert cell_parts(squares, ["layer"], "id", "geometry", grid_side(squares, keys=["layer"])).count() < 4 * 404
+    pairs = intersecting_pairs(squares, squares, keys=["layer"], left_id="id", right_id="id")
+    found = {(r.layer, r.l_id, r.r_id) for r in pairs.where("l_id < r_id").collect()}
+    assert found == {(1, i, i + 1) for i in range(399)} | {(2, i, i + 1) for i in range(1000, 1003)}
